@@ -99,22 +99,26 @@ def expand_ticks(
     bounds: DataFrame,
     first_us: str,
     last_us: str,
-    step_us: int,
+    step_us: int | str,
     out: str = "window_end",
     chunk: int = 4096,
 ) -> DataFrame:
     """One row per tick from ``first_us`` to ``last_us`` (both included), per bounds row.
 
-    Ticks are produced in two steps, chunks then ticks, with a shuffle in
-    between, so one key with a long range is spread over many tasks instead
-    of being generated by one.  The other columns of ``bounds`` are carried.
+    ``step_us`` is a number of microseconds or the name of a column holding
+    one per row.  Ticks are produced in two steps, chunks then ticks, with a
+    shuffle in between, so one key with a long range is spread over many
+    tasks instead of being generated by one.  The other columns of
+    ``bounds`` are carried.
     """
-    keys = [c for c in bounds.columns if c not in (first_us, last_us)]
-    span = step_us * chunk
+    step_name = step_us if isinstance(step_us, str) else None
+    keys = [c for c in bounds.columns if c not in (first_us, last_us, step_name)]
+    step = F.col(step_name).cast("long") if step_name else F.lit(step_us).cast("long")
     chunks = bounds.where(F.col(first_us) <= F.col(last_us)).select(
         *keys,
+        step.alias("_step"),
         F.col(last_us).alias("_last"),
-        F.explode(F.sequence(F.col(first_us), F.col(last_us), F.lit(span).cast("long"))).alias("_chunk"),
+        F.explode(F.sequence(F.col(first_us), F.col(last_us), step * F.lit(chunk))).alias("_chunk"),
     )
     spread = chunks.repartition(F.col("_chunk"), *keys)
     ticks = spread.select(
@@ -122,8 +126,8 @@ def expand_ticks(
         F.explode(
             F.sequence(
                 F.col("_chunk"),
-                F.least(F.col("_chunk") + F.lit(span - step_us), F.col("_last")),
-                F.lit(step_us).cast("long"),
+                F.least(F.col("_chunk") + F.col("_step") * F.lit(chunk - 1), F.col("_last")),
+                F.col("_step"),
             )
         ).alias("_tick"),
     )

@@ -55,3 +55,21 @@ def scoped_boards(lang_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         "window_end", F.lit("lang").alias("scope"), "lang", "rnk", "tag", "cnt"
     )
     return glob.unionByName(by_lang)
+
+
+def top_tags_at(posts: DataFrame, at_us: int, size_us: int, lang: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """Top k tags among posts with ``ts`` in ``[at - size, at)``, optionally of one language.
+
+    The time range is a literal, so it reaches the Parquet scan as a pushed
+    filter; one ranking of at most k rows is taken without a full sort.
+    """
+    from tagwave.operators.tokens import tag_occurrences
+
+    lo, hi = F.timestamp_micros(F.lit(at_us - size_us)), F.timestamp_micros(F.lit(at_us))
+    chosen = posts.where((F.col("ts") >= lo) & (F.col("ts") < hi))
+    if lang is not None:
+        chosen = chosen.where(F.col("lang") == F.lit(lang))
+    counts = tag_occurrences(chosen, ()).groupBy("tag").agg(F.count(F.lit(1)).alias("cnt"))
+    top = counts.orderBy(F.col("cnt").desc(), F.col("tag").asc()).limit(k)
+    order = Window.orderBy(F.col("cnt").desc(), F.col("tag").asc())
+    return top.select(F.row_number().over(order).cast("long").alias("rnk"), "tag", "cnt")

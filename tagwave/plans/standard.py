@@ -9,9 +9,25 @@ Defaults follow the live service: 60 s windows sliding every 5 s, boards of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagwave.functions.time import (
+    HOUR_US,
+    duration_us,
+    expand_ticks,
+    first_window_end_us,
+    instant_us,
+    last_window_end_us,
+    micros,
+)
+from tagwave.operators import boards as B
 from tagwave.operators import counts as C
+from tagwave.operators import messages as M
+from tagwave.operators import monitor as MON
+from tagwave.operators import payloads as P
+from tagwave.operators import quality as Q
 from tagwave.operators import ranking as R
+from tagwave.operators import series as S
 from tagwave.operators import tokens as TK
 from tagwave.sources.posts import to_posts
 from tagwave.sources.tables import read_named
@@ -50,3 +66,352 @@ def top_tags_by_language(spark: SparkSession, root: str, size=SIZE, slide=SLIDE,
 def scoped_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Global and language boards together, tagged by scope."""
     return R.scoped_boards(language_counts(spark, root, size, slide), k)
+
+
+# ----------------------------------------------------------------------------
+# Shared pieces
+# ----------------------------------------------------------------------------
+
+def catalog(spark: SparkSession, root: str) -> DataFrame:
+    return read_named(spark, root, "lang_catalog")
+
+
+def lang_list(spark: SparkSession, root: str, list_name: str) -> DataFrame:
+    lists = read_named(spark, root, "lang_lists")
+    return lists.where(F.col("list_name") == list_name).select("lang", "position").distinct()
+
+
+def window_bounds(frame: DataFrame, size=SIZE, slide=SLIDE, ts: str = "ts") -> DataFrame:
+    """One row ``(_first, _last)``: microseconds of the first and last window end holding any row."""
+    slide_us, size_us = duration_us(slide), duration_us(size)
+    return frame.agg(
+        first_window_end_us(F.min(micros(ts)), slide_us).alias("_first"),
+        last_window_end_us(F.max(micros(ts)), size_us, slide_us).alias("_last"),
+    )
+
+
+def scalar_bounds(frame: DataFrame) -> tuple[int, int]:
+    """Bring the two scalars of a ``window_bounds``-like row to the driver."""
+    row = frame.first()
+    if row is None or row[0] is None:
+        raise ValueError("no rows to take a tick range from")
+    return int(row[0]), int(row[1])
+
+
+def ticks(spark: SparkSession, root: str, size=SIZE, slide=SLIDE) -> DataFrame:
+    """Every tick from the first to the last window holding any post, tagless or not."""
+    return expand_ticks(window_bounds(posts(spark, root), size, slide), "_first", "_last", duration_us(slide))
+
+
+def global_boards(spark, root, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    return top_tags(spark, root, size, slide, k)
+
+
+def lang_boards(spark, root, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    return top_tags_by_language(spark, root, size, slide, k)
+
+
+# ----------------------------------------------------------------------------
+# Tokens, tags and counts
+# ----------------------------------------------------------------------------
+
+def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-empty token of every post, with the post's id, arrival time and language."""
+    return TK.tokenize_posts(feed_posts(spark, root), ("post_id", "ingested_at", "lang"))
+
+
+def extract_tags(spark: SparkSession, root: str, prefix: str = "#") -> DataFrame:
+    """Every hashtag occurrence, unchanged, with its token position."""
+    return TK.extract_tags(feed_posts(spark, root), prefix, ("post_id", "ingested_at", "lang"))
+
+
+def tag_counts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE) -> DataFrame:
+    """Occurrences per tag and sliding window over all languages."""
+    return C.tag_counts(tags(spark, root, ("ts",)), size, slide)
+
+
+def language_tag_counts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE) -> DataFrame:
+    """Occurrences per tag, language and sliding window."""
+    return language_counts(spark, root, size, slide)
+
+
+def hourly_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences and distinct posts per tag, language and UTC hour."""
+    return C.hourly_tag_counts(tags(spark, root, ("post_id", "ts", "lang")))
+
+
+# ----------------------------------------------------------------------------
+# Boards in other shapes
+# ----------------------------------------------------------------------------
+
+def daily_language_boards(spark: SparkSession, root: str, k=K) -> DataFrame:
+    """Top tags per language and UTC day."""
+    daily = C.daily_counts(tags(spark, root), ("lang",))
+    return R.rank_boards(daily, ["day", "lang"], k).select("day", "lang", "rnk", "tag", "cnt")
+
+
+def feed_trend_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Top tags per receiving feed and sliding window."""
+    per_feed = C.window_counts(TK.tag_occurrences(posts_with(spark, root, ("feed",)), ("ts", "feed")), ("feed",), size, slide)
+    return R.rank_boards(per_feed, ["feed", "window_end"], k).select("feed", "window_end", "rnk", "tag", "cnt")
+
+
+def posts_with(spark: SparkSession, root: str, keep: tuple[str, ...]) -> DataFrame:
+    return to_posts(feed_posts(spark, root), "arrival", keep)
+
+
+def top_tags_at(spark: SparkSession, root: str, at=None, size=SIZE, lang: str | None = None, k=K) -> DataFrame:
+    """Top tags of the ``size`` before instant ``at`` (default: just after the latest arrival)."""
+    frame = posts(spark, root)
+    if at is None:
+        latest = frame.agg(F.max(micros("ts"))).first()[0]
+        at_us = int(latest) + 1 if latest is not None else 0
+    else:
+        at_us = instant_us(at)
+    return R.top_tags_at(frame, at_us, duration_us(size), lang, k)
+
+
+# ----------------------------------------------------------------------------
+# Board derivatives
+# ----------------------------------------------------------------------------
+
+def nest_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Each global and language board as one ordered list of tag and count."""
+    return B.nest_boards(scoped_boards(spark, root, size, slide, k), ("scope", "lang"))
+
+
+def global_payload(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """The global JSON message of every tick, ``[]`` when the window has no tags."""
+    return P.global_payload(global_boards(spark, root, size, slide, k), ticks(spark, root, size, slide))
+
+
+def language_payload(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """The per-language JSON message of every tick that has a language board."""
+    return P.language_payload(lang_boards(spark, root, size, slide, k))
+
+
+def board_report(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """The console report of every language board."""
+    return P.board_report(lang_boards(spark, root, size, slide, k))
+
+
+def full_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Entries of global and language boards that have exactly k entries."""
+    return B.full_boards(scoped_boards(spark, root, size, slide, k), ("scope", "lang"), k)
+
+
+def exclude_languages(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Language boards minus the languages on the 'excluded' list."""
+    return B.exclude_languages(lang_boards(spark, root, size, slide, k), lang_list(spark, root, "excluded"))
+
+
+def label_languages(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Language boards of catalogued languages with their catalog name and status."""
+    labelled = B.label_languages(lang_boards(spark, root, size, slide, k), catalog(spark, root))
+    return labelled.select("window_end", "lang", "rnk", "tag", "cnt", "name", "status")
+
+
+def featured_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Global board as panel 'all' beside the featured languages' boards."""
+    return B.featured_boards(
+        global_boards(spark, root, size, slide, k),
+        lang_boards(spark, root, size, slide, k),
+        lang_list(spark, root, "featured"),
+    )
+
+
+def pad_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, start=None, end=None) -> DataFrame:
+    """k slots per tick for the global board and every catalog language, blank where empty."""
+    first_us, last_us = scalar_bounds(window_bounds(posts(spark, root), size, slide))
+    if start is not None:
+        first_us = instant_us(start)
+    if end is not None:
+        last_us = instant_us(end)
+    boards = scoped_boards(spark, root, size, slide, k).select(
+        "window_end",
+        F.when(F.col("scope") == "global", F.lit("global")).otherwise(F.col("lang")).alias("panel"),
+        "rnk",
+        "tag",
+        "cnt",
+    ).where(F.col("panel").isNotNull())
+    panels = catalog(spark, root).select(F.col("lang").alias("panel")).unionByName(
+        spark.range(1).select(F.lit("global").alias("panel"))
+    )
+    return B.pad_boards(boards, panels, first_us, last_us, duration_us(slide), k)
+
+
+def board_changes(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Tags entering, staying on and leaving each board against the previous board of its scope."""
+    return B.board_changes(scoped_boards(spark, root, size, slide, k), ("scope", "lang"))
+
+
+def scale_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, floor: int = 5) -> DataFrame:
+    """Board entries scaled against the board's top count (at least ``floor``) with display labels."""
+    return B.scale_boards(scoped_boards(spark, root, size, slide, k), ("scope", "lang"), floor)
+
+
+def board_totals(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Sum and number of entries of every global and language board."""
+    return B.board_totals(scoped_boards(spark, root, size, slide, k), ("scope", "lang"))
+
+
+def latest_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, start=None, end=None) -> DataFrame:
+    """Each language's most recent board held at every tick."""
+    boards = lang_boards(spark, root, size, slide, k)
+    bounds = boards.agg(F.min(micros("window_end")), F.max(micros("window_end")))
+    first_us, last_us = scalar_bounds(bounds)
+    if start is not None:
+        first_us = instant_us(start)
+    if end is not None:
+        last_us = instant_us(end)
+    return B.latest_boards(boards, first_us, last_us, duration_us(slide))
+
+
+def current_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Each language's newest board over the whole input."""
+    return B.current_boards(lang_boards(spark, root, size, slide, k))
+
+
+def board_streaks(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Unbroken runs of ticks each tag spends on each language's board."""
+    return B.board_streaks(lang_boards(spark, root, size, slide, k), duration_us(slide))
+
+
+def new_trending_tags(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """When each tag first reached each language's board."""
+    return B.new_trending_tags(lang_boards(spark, root, size, slide, k))
+
+
+def tag_languages(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Language breakdown of each tag on the global board."""
+    counts = language_counts(spark, root, size, slide)
+    glob = R.top_tags(C.global_from_language_counts(counts), k)
+    return B.tag_languages(glob, counts)
+
+
+def unknown_language_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Post language codes that match no catalog entry, with volume and time span."""
+    return Q.unknown_language_codes(feed_posts(spark, root), catalog(spark, root))
+
+
+# ----------------------------------------------------------------------------
+# Data quality over raw posts
+# ----------------------------------------------------------------------------
+
+def load_posts(spark: SparkSession, root: str, time: str = "arrival") -> DataFrame:
+    """Raw post records in the post schema, one row per input row."""
+    return posts(spark, root, time)
+
+
+def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per post id, its first delivery, with the number of deliveries."""
+    return Q.dedupe_posts(feed_posts(spark, root))
+
+
+def feed_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and day: volume, repeats, missing fields, late and future times, tags."""
+    return Q.feed_quality_daily(feed_posts(spark, root))
+
+
+def language_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and language: rows, posts, tagged posts, tags, distinct tags, authors."""
+    return Q.language_activity(feed_posts(spark, root))
+
+
+def feed_rate_series(spark: SparkSession, root: str, step="1 second") -> DataFrame:
+    """Posts per feed and second, zero-filled over the whole input span."""
+    raw = feed_posts(spark, root)
+    step_us = duration_us(step)
+    span = raw.agg(
+        (F.floor(F.min(micros("ingested_at")) / step_us) * step_us).alias("a"),
+        (F.floor(F.max(micros("ingested_at")) / step_us) * step_us).alias("b"),
+    )
+    first_us, last_us = scalar_bounds(span)
+    return Q.feed_rate_series(raw, first_us, last_us, step_us)
+
+
+# ----------------------------------------------------------------------------
+# Relay message log
+# ----------------------------------------------------------------------------
+
+def board_messages(spark: SparkSession, root: str) -> DataFrame:
+    return read_named(spark, root, "board_messages")
+
+
+def dedupe_board_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per logged message id, its earliest copy, with the number of copies."""
+    return M.dedupe_board_messages(board_messages(spark, root))
+
+
+def relay_message_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Entries of every valid logged message, one row per board entry."""
+    return M.relay_message_ingest(board_messages(spark, root))[0]
+
+
+def relay_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Logged messages that fail validation, with the reason."""
+    return M.relay_message_ingest(board_messages(spark, root))[1]
+
+
+def parsed_boards(spark: SparkSession, root: str) -> DataFrame:
+    deduped = M.dedupe_board_messages(board_messages(spark, root)).drop("copies")
+    return M.parse_messages(deduped)[0]
+
+
+def message_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Expected ticks missing from the relay log, per feed and channel."""
+    return M.message_gaps(board_messages(spark, root))
+
+
+def message_latest_boards(spark: SparkSession, root: str) -> DataFrame:
+    """Language boards the pages hold after replaying every by-language message."""
+    return M.message_latest_boards(parsed_boards(spark, root))
+
+
+def message_board_changes(spark: SparkSession, root: str, k=K) -> DataFrame:
+    """Tag changes between consecutive full global messages per feed."""
+    return M.message_board_changes(parsed_boards(spark, root), k)
+
+
+def message_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery lag of logged messages per feed, channel and hour."""
+    return M.message_delivery_lag(board_messages(spark, root))
+
+
+def relay_idle_watchdog(spark: SparkSession, root: str, limit: int = 3) -> DataFrame:
+    """Where the relay's idle rule would have stopped each feed's job."""
+    return MON.relay_idle_watchdog(board_messages(spark, root), limit)
+
+
+# ----------------------------------------------------------------------------
+# Ticks, alerts and series
+# ----------------------------------------------------------------------------
+
+def tick_status(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Every tick of each feed's global board with its number of entries."""
+    frame = posts_with(spark, root, ("feed",))
+    feed_tags = TK.tag_occurrences(frame, ("feed", "ts"))
+    return MON.tick_status(frame.select("feed", "ts"), feed_tags, duration_us(size), duration_us(slide), k)
+
+
+def idle_alerts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, limit: int = 3) -> DataFrame:
+    """Ticks at which the idle rule would stop each feed's job."""
+    status = tick_status(spark, root, size, slide, k)
+    return MON.idle_alerts(status, ["feed"], ["window_end"], "is_empty", limit, HOUR_US).select(
+        "feed", "alert_no", "window_end"
+    )
+
+
+def hold_series(spark: SparkSession, root: str, step="1 second", start=None, end=None, last_n=None) -> DataFrame:
+    """Metric samples resampled onto a regular grid, holding each key's last value."""
+    samples = read_named(spark, root, "series_points")
+    step_us = duration_us(step)
+    if start is None or end is None:
+        span = samples.agg(
+            (F.floor(F.min(micros("observed_at")) / step_us) * step_us).alias("a"),
+            (F.floor(F.max(micros("observed_at")) / step_us) * step_us).alias("b"),
+        )
+        lo, hi = scalar_bounds(span)
+    first_us = instant_us(start) if start is not None else lo
+    last_us = instant_us(end) if end is not None else hi
+    return S.hold_series(samples, first_us, last_us, step_us, last_n)
