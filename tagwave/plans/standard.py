@@ -28,6 +28,8 @@ from tagwave.operators import payloads as P
 from tagwave.operators import quality as Q
 from tagwave.operators import ranking as R
 from tagwave.operators import series as S
+from tagwave.operators import sketches as SK
+from tagwave.plans import pages as PG
 from tagwave.operators import tokens as TK
 from tagwave.sources.posts import to_posts
 from tagwave.sources.tables import read_named
@@ -415,3 +417,65 @@ def hold_series(spark: SparkSession, root: str, step="1 second", start=None, end
     first_us = instant_us(start) if start is not None else lo
     last_us = instant_us(end) if end is not None else hi
     return S.hold_series(samples, first_us, last_us, step_us, last_n)
+
+
+# ----------------------------------------------------------------------------
+# Pages
+# ----------------------------------------------------------------------------
+
+def table_page_boards(spark: SparkSession, root: str, at=None, size=SIZE, slide=SLIDE) -> DataFrame:
+    """The table page at tick ``at`` (default: the last tick holding any post)."""
+    frame = posts(spark, root)
+    if at is None:
+        at_us = scalar_bounds(window_bounds(frame, size, slide).select("_last", "_last"))[0]
+    else:
+        at_us = instant_us(at)
+    at_col = F.timestamp_micros(F.lit(at_us))
+    before = frame.where(F.col("ts") < at_col)
+    counts = C.language_tag_counts(TK.tag_occurrences(before), size, slide)
+    glob = R.top_tags(C.global_from_language_counts(counts), 10)
+    by_lang = R.top_tags_by_language(counts, 10)
+    excluded = lang_list(spark, root, "excluded")
+    shown = catalog(spark, root).join(excluded.select("lang"), "lang", "left_anti")
+    return PG.table_page_boards(glob, by_lang, shown.select(F.col("lang").alias("panel"), "name"), at_col, 10)
+
+
+def chart_page_panels(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, floor: int = 5) -> DataFrame:
+    """Chart series: full global and featured-language boards with changes and bar scale."""
+    counts = language_counts(spark, root, size, slide)
+    glob = R.top_tags(C.global_from_language_counts(counts), 10)
+    by_lang = R.top_tags_by_language(counts, 10)
+    return PG.chart_page_panels(glob, by_lang, lang_list(spark, root, "featured"), 10, floor)
+
+
+# ----------------------------------------------------------------------------
+# Sketches
+# ----------------------------------------------------------------------------
+
+def approx_top_tags(spark: SparkSession, root: str, phi: float = 0.001) -> DataFrame:
+    """Each day's heavy-hitter tags with their counts."""
+    return SK.approx_top_tags(tags(spark, root, ("ts",)), phi)
+
+
+def approx_distinct_authors_per_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct authors per tag and day."""
+    occurrences = TK.tag_occurrences(posts_with(spark, root, ("author_id",)), ("ts", "author_id"))
+    return SK.approx_distinct_authors_per_tag(occurrences)
+
+
+def approx_distinct_tags_per_window(spark: SparkSession, root: str, size=SIZE, slide=SLIDE) -> DataFrame:
+    """Estimated distinct tags per language and sliding window."""
+    return SK.approx_distinct_tags_per_window(tags(spark, root), duration_us(size), duration_us(slide))
+
+
+# ----------------------------------------------------------------------------
+# Boards of any post frame
+# ----------------------------------------------------------------------------
+
+def language_boards(posts_frame: DataFrame, size=SIZE, slide=SLIDE, k=K, prefix: str = "#") -> DataFrame:
+    """Per-language boards of a post frame ``(post_id, ts, lang, text)``.
+
+    With ``prefix=''`` every token counts as a tag, which ranks words.
+    """
+    occurrences = TK.tag_occurrences(posts_frame, ("ts", "lang"), prefix)
+    return R.top_tags_by_language(C.language_tag_counts(occurrences, size, slide), k)
