@@ -29,10 +29,12 @@ from tagwave.operators import quality as Q
 from tagwave.operators import ranking as R
 from tagwave.operators import series as S
 from tagwave.operators import sketches as SK
+from tagwave.plans import batch as BJ
 from tagwave.plans import pages as PG
+from tagwave.session import new_work_dir
 from tagwave.operators import tokens as TK
 from tagwave.sources.posts import to_posts
-from tagwave.sources.tables import read_named
+from tagwave.sources.tables import read_named, table_path
 
 SIZE = C.DEFAULT_SIZE
 SLIDE = C.DEFAULT_SLIDE
@@ -479,3 +481,21 @@ def language_boards(posts_frame: DataFrame, size=SIZE, slide=SLIDE, k=K, prefix:
     """
     occurrences = TK.tag_occurrences(posts_frame, ("ts", "lang"), prefix)
     return R.top_tags_by_language(C.language_tag_counts(occurrences, size, slide), k)
+
+
+# ----------------------------------------------------------------------------
+# Table-writing jobs, run into a fresh folder under the shared folder
+# ----------------------------------------------------------------------------
+
+def batch_trend_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Run the range recompute over all windows and read back the board table."""
+    target = new_work_dir(spark, "batch-trend-boards")
+    BJ.batch_trend_boards(spark, table_path(root, "feed_posts"), target, None, None, size, slide, k)
+    return spark.read.parquet(f"{target}/boards").select(*BJ.BOARD_COLUMNS)
+
+
+def incremental_board_refresh(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Run the day-by-day refresh over all days and read back the board table."""
+    target = new_work_dir(spark, "incremental-refresh")
+    BJ.incremental_board_refresh(spark, table_path(root, "feed_posts"), target, size, slide, k)
+    return spark.read.parquet(f"{target}/boards").select("window_end", "lang", "rnk", "tag", "cnt")
