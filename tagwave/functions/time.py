@@ -41,8 +41,8 @@ def duration_us(value: str | int | float | timedelta) -> int:
         if unit not in _UNITS:
             raise ValueError(f"unknown unit {unit!r} in {value!r}")
         total += int(round(float(number) * _UNITS[unit]))
-    if total <= 0:
-        raise ValueError(f"duration must be positive: {value!r}")
+    if total < 0:
+        raise ValueError(f"duration must not be negative: {value!r}")
     return total
 
 

@@ -28,22 +28,17 @@ def _step(n: Column, empty: Column, limit: int) -> Column:
     return F.when(n > limit, F.lit(0)).when(empty, n + 1).otherwise(n)
 
 
-def idle_alerts(
+def _fold_chunks(
     ticks: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    empty: str = "is_empty",
-    limit: int = 3,
-    chunk_us: int = DAY_US,
-    chunk_of: str | None = None,
+    empty: str,
+    limit: int,
+    chunk_us: int,
+    chunk_of: str | None,
+    start: DataFrame | None,
 ) -> DataFrame:
-    """Alerts of the idle rule: ``(*keys, *order, alert_no)``.
-
-    ``ticks`` holds one row per tick with its ``keys``, ordering columns
-    ``order`` (compared in that sequence) and the boolean ``empty``.  Chunks
-    are ``chunk_us`` wide on the timestamp column ``chunk_of`` (default: the
-    first ordering column).
-    """
+    """Chunks of each key's ticks with ``_msgs``, ``_trans`` and their true start state ``_start``."""
     chunk_col = chunk_of or order[0]
     msgs = ticks.select(
         *keys,
@@ -56,10 +51,35 @@ def idle_alerts(
         "_trans",
         F.transform(states, lambda s: F.aggregate("_msgs", s, lambda n, m: _step(n, m["_empty"], limit))),
     )
+    initial = F.lit(0)
+    if start is not None:
+        chunks = chunks.join(start.select(*keys, F.col("n").alias("_n0")), list(keys), "left")
+        initial = F.coalesce(F.col("_n0"), F.lit(0))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_prior", F.collect_list("_trans").over(before)).withColumn(
-        "_start", F.aggregate("_prior", F.lit(0), lambda s, t: F.element_at(t, s + 1))
+    return chunks.withColumn("_prior", F.collect_list("_trans").over(before)).withColumn(
+        "_start", F.aggregate("_prior", initial, lambda s, t: F.element_at(t, s + 1))
     )
+
+
+def idle_alerts(
+    ticks: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    empty: str = "is_empty",
+    limit: int = 3,
+    chunk_us: int = DAY_US,
+    chunk_of: str | None = None,
+    start: DataFrame | None = None,
+) -> DataFrame:
+    """Alerts of the idle rule: ``(*keys, *order, alert_no)``.
+
+    ``ticks`` holds one row per tick with its ``keys``, ordering columns
+    ``order`` (compared in that sequence) and the boolean ``empty``.  Chunks
+    are ``chunk_us`` wide on the timestamp column ``chunk_of`` (default: the
+    first ordering column).  ``start`` optionally gives each key's counter
+    ``n`` before its first tick, for continuing a fold.
+    """
+    chunks = _fold_chunks(ticks, keys, order, empty, limit, chunk_us, chunk_of, start)
     no_alerts = F.filter("_msgs", lambda m: F.lit(False))
     replay = F.aggregate(
         "_msgs",
@@ -77,6 +97,26 @@ def idle_alerts(
     return alerts.withColumn("alert_no", F.row_number().over(numbered).cast("long"))
 
 
+def idle_state_after(
+    ticks: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    empty: str = "is_empty",
+    limit: int = 3,
+    chunk_us: int = DAY_US,
+    chunk_of: str | None = None,
+    start: DataFrame | None = None,
+) -> DataFrame:
+    """``(*keys, n)``: each key's counter after its last tick."""
+    chunks = _fold_chunks(ticks, keys, order, empty, limit, chunk_us, chunk_of, start)
+    last = Window.partitionBy(*keys).orderBy(F.col("_chunk").desc())
+    return (
+        chunks.withColumn("_r", F.row_number().over(last))
+        .where(F.col("_r") == 1)
+        .select(*keys, F.element_at("_trans", F.col("_start") + 1).alias("n"))
+    )
+
+
 def tick_status(
     posts: DataFrame,
     tags: DataFrame,

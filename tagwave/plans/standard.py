@@ -32,6 +32,9 @@ from tagwave.operators import sketches as SK
 from tagwave.plans import batch as BJ
 from tagwave.plans import pages as PG
 from tagwave.session import new_work_dir
+from tagwave.streaming import boards as SB
+from tagwave.streaming import messages as SMSG
+from tagwave.streaming import monitor as SM
 from tagwave.operators import tokens as TK
 from tagwave.sources.posts import to_posts
 from tagwave.sources.tables import read_named, table_path
@@ -499,3 +502,68 @@ def incremental_board_refresh(spark: SparkSession, root: str, size=SIZE, slide=S
     target = new_work_dir(spark, "incremental-refresh")
     BJ.incremental_board_refresh(spark, table_path(root, "feed_posts"), target, size, slide, k)
     return spark.read.parquet(f"{target}/boards").select("window_end", "lang", "rnk", "tag", "cnt")
+
+
+# ----------------------------------------------------------------------------
+# Streaming jobs, replayed once over the stored table
+# ----------------------------------------------------------------------------
+
+LATENESS = "10 minutes"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_counts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, lateness=LATENESS) -> DataFrame:
+    """Closed-window language counts of the post stream."""
+    work = new_work_dir(spark, "stream-counts")
+    _run(SB.stream_counts(spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", size, slide, lateness))
+    return spark.read.parquet(f"{work}/out").select("window_end", "lang", "tag", "cnt")
+
+
+def live_trend_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, lateness=LATENESS) -> DataFrame:
+    """Board rows the streaming job publishes, global and per language."""
+    work = new_work_dir(spark, "live-boards")
+    _run(SB.live_trend_boards(spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", size, slide, k, lateness))
+    return SB.read_board_table(spark, f"{work}/out").select("window_end", "scope", "lang", "tag", "cnt", "rnk")
+
+
+def event_time_stream_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, lateness=LATENESS) -> DataFrame:
+    """Language boards on the stream by creation time, late rows dropped by the watermark."""
+    work = new_work_dir(spark, "event-time-boards")
+    _run(SB.live_trend_boards(
+        spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", size, slide, k, lateness, time="event"
+    ))
+    boards = SB.read_board_table(spark, f"{work}/out")
+    return boards.where(F.col("scope") == "lang").select("window_end", "lang", "rnk", "tag", "cnt")
+
+
+def arrival_clock_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
+    """Boards on the processing clock: each row stamped with the time the engine reads it."""
+    work = new_work_dir(spark, "arrival-clock-boards")
+    _run(SB.live_trend_boards(
+        spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", size, slide, k, "0 seconds",
+        time="processing",
+    ))
+    return SB.read_board_table(spark, f"{work}/out").select("window_end", "scope", "lang", "tag", "cnt", "rnk")
+
+
+def stream_idle_alerts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, lateness=LATENESS, limit: int = 3) -> DataFrame:
+    """Idle alerts raised by the streaming watch."""
+    work = new_work_dir(spark, "stream-idle")
+    _run(SM.stream_idle_alerts(
+        spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", size, slide, k, lateness, limit
+    ))
+    return SB.read_board_table(spark, f"{work}/out", "alerts").select("feed", "alert_no", "window_end")
+
+
+def stream_message_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Entries of valid relay messages parsed by the streaming job."""
+    work = new_work_dir(spark, "stream-messages")
+    _run(SMSG.stream_message_ingest(spark, table_path(root, "board_messages"), f"{work}/out", f"{work}/ckpt"))
+    return SB.read_board_table(spark, f"{work}/out", "entries").select(
+        "msg_id", "board_no", "rnk", "feed", "channel", "sent_at", "lang", "tag", "cnt"
+    )
