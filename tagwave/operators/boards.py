@@ -138,24 +138,61 @@ def board_changes(boards: DataFrame, keys: Sequence[str] = SCOPED) -> DataFrame:
     ``change`` is ``'enter'`` (current only), ``'update'`` (both) or
     ``'exit'`` (previous only); ``window_end`` is the current board's.  The
     first board of a key has only entries and the last board's tags do not
-    exit.  Each board is shifted onto its successor's tick and full-outer
-    joined by tag, so no board is ever compared with more than one other.
+    exit.  Boards are nested into arrays of at most k entries, the previous
+    board is taken with ``lag`` over the key's boards in tick order, and the
+    two small arrays are compared in place: one pass, no join.
     """
-    nxt = _board_index(boards, keys).where(F.col("_next").isNotNull())
-    prev = join_on(boards, nxt, [*keys, "window_end"]).select(
-        F.col("_next").alias("window_end"),
-        *keys,
-        "tag",
-        F.col("rnk").alias("prev_rnk"),
-        F.col("cnt").alias("prev_cnt"),
+    nested = boards.groupBy("window_end", *keys).agg(
+        F.collect_list(F.struct("tag", "rnk", "cnt")).alias("_cur")
+    )
+    order = Window.partitionBy(*keys).orderBy("window_end")
+    paired = nested.withColumn("_prev", F.coalesce(F.lag("_cur").over(order), F.array().cast(nested.schema["_cur"].dataType)))
+
+    def match(entries: str, other: str):
+        return lambda e: F.struct(
+            e["tag"].alias("tag"),
+            e["rnk"].alias("rnk"),
+            e["cnt"].alias("cnt"),
+            F.try_element_at(F.filter(other, lambda o: o["tag"] == e["tag"]), F.lit(1)).alias("_o"),
+        )
+
+    current = F.transform("_cur", match("_cur", "_prev"))
+    gone = F.filter(
+        F.transform("_prev", match("_prev", "_cur")),
+        lambda e: e["_o"].isNull(),
     )
-    cur = boards.select("window_end", *keys, "tag", "rnk", "cnt")
-    joined = join_on(cur, prev, ["window_end", *keys, "tag"], "full_outer")
-    change = (
-        F.when(F.col("prev_rnk").isNull(), "enter").when(F.col("rnk").isNull(), "exit").otherwise("update")
+    rows = paired.select(
+        "window_end",
+        *keys,
+        F.explode(
+            F.concat(
+                F.transform(
+                    current,
+                    lambda e: F.struct(
+                        e["tag"].alias("tag"),
+                        F.when(e["_o"].isNull(), "enter").otherwise("update").alias("change"),
+                        e["rnk"].alias("rnk"),
+                        e["cnt"].alias("cnt"),
+                        e["_o"]["rnk"].alias("prev_rnk"),
+                        e["_o"]["cnt"].alias("prev_cnt"),
+                    ),
+                ),
+                F.transform(
+                    gone,
+                    lambda e: F.struct(
+                        e["tag"].alias("tag"),
+                        F.lit("exit").alias("change"),
+                        F.lit(None).cast("long").alias("rnk"),
+                        F.lit(None).cast("long").alias("cnt"),
+                        e["rnk"].alias("prev_rnk"),
+                        e["cnt"].alias("prev_cnt"),
+                    ),
+                ),
+            )
+        ).alias("_c"),
     )
-    return joined.select(
-        "window_end", *keys, "tag", change.alias("change"), "rnk", "cnt", "prev_rnk", "prev_cnt"
+    return rows.select(
+        "window_end", *keys, "_c.tag", "_c.change", "_c.rnk", "_c.cnt", "_c.prev_rnk", "_c.prev_cnt"
     )
 
 
