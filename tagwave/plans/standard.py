@@ -22,6 +22,8 @@ from tagwave.functions.time import (
 )
 from tagwave.operators import boards as B
 from tagwave.operators import counts as C
+from tagwave.operators import graph as G
+from tagwave.operators import langid as LID
 from tagwave.operators import messages as M
 from tagwave.operators import monitor as MON
 from tagwave.operators import payloads as P
@@ -542,13 +544,15 @@ def event_time_stream_boards(spark: SparkSession, root: str, size=SIZE, slide=SL
 
 
 def arrival_clock_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
-    """Boards on the processing clock: each row stamped with the time the engine reads it."""
-    work = new_work_dir(spark, "arrival-clock-boards")
-    _run(SB.live_trend_boards(
-        spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", size, slide, k, "0 seconds",
-        time="processing",
-    ))
-    return SB.read_board_table(spark, f"{work}/out").select("window_end", "scope", "lang", "tag", "cnt", "rnk")
+    """Boards on the processing clock: each row stamped with the instant the engine reads it.
+
+    Replaying stored posts at once puts them all in the windows around the
+    read instant, as the live job would if they all arrived together.  The
+    streaming form is ``live_trend_boards(..., time='processing')``.
+    """
+    stamped = feed_posts(spark, root).select("post_id", F.current_timestamp().alias("ts"), "lang", "text")
+    counts = C.language_tag_counts(TK.tag_occurrences(stamped), size, slide)
+    return R.scoped_boards(counts, k).select("window_end", "scope", "lang", "tag", "cnt", "rnk")
 
 
 def stream_idle_alerts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, lateness=LATENESS, limit: int = 3) -> DataFrame:
@@ -567,3 +571,33 @@ def stream_message_ingest(spark: SparkSession, root: str) -> DataFrame:
     return SB.read_board_table(spark, f"{work}/out", "entries").select(
         "msg_id", "board_no", "rnk", "feed", "channel", "sent_at", "lang", "tag", "cnt"
     )
+
+
+# ----------------------------------------------------------------------------
+# Topic clusters and language guessing
+# ----------------------------------------------------------------------------
+
+def tag_cooccurrence_components(spark: SparkSession, root: str, min_posts: int = 3) -> DataFrame:
+    """Connected components of tags linked by at least ``min_posts`` shared posts."""
+    post_tags = TK.tag_occurrences(feed_posts(spark, root), ("post_id",))
+    return G.connected_components(spark, G.cooccurrence_edges(post_tags, min_posts))
+
+
+def language_training_posts(spark: SparkSession, root: str) -> DataFrame:
+    """``(post_id, lang, text)`` of posts whose language is a production catalog code."""
+    production = catalog(spark, root).where(F.col("status") == "production").select("lang")
+    return Q.dedupe_posts(feed_posts(spark, root)).join(production, "lang", "left_semi").select(
+        "post_id", "lang", "text"
+    ).where(F.col("text").isNotNull())
+
+
+def guess_post_language(spark: SparkSession, root: str) -> DataFrame:
+    """A production language and confidence for posts whose language is missing, 'und' or unknown."""
+    weights, langs = LID.train(language_training_posts(spark, root))
+    known = catalog(spark, root).select("lang")
+    posts_once = Q.dedupe_posts(feed_posts(spark, root))
+    unknown = posts_once.join(known, "lang", "left_anti")
+    targets = unknown.unionByName(posts_once.where(F.col("lang") == "und")).select("post_id", "text").where(
+        F.col("text").rlike("[^ \\t\\n\\x0B\\f\\r]")
+    ).distinct()
+    return LID.guess(targets, weights, langs)
