@@ -1,5 +1,8 @@
 """Heavy hitters and distinct-count estimates.
 
+Heavy hitters use mergeable Misra-Gries summaries built inside each task
+with pandas, so the shuffle carries at most k counters per task and day.
+
 Distinct counts use Spark's HLL sketches.  Sketches merge, so the sliding
 window estimate sketches each slide bucket once and unions the buckets of
 every window, instead of copying each occurrence into every window it
@@ -9,7 +12,10 @@ groups cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwave.functions.time import floor_to, micros, utc_day
@@ -18,20 +24,71 @@ from tagwave.functions.time import floor_to, micros, utc_day
 HLL_LG_K = 12
 
 
-def approx_top_tags(tags: DataFrame, phi: float = 0.001, ts: str = "ts") -> DataFrame:
-    """Heavy-hitter tags per UTC day: ``(day, tag, est_cnt)`` for tags with at least ``phi`` of the day.
+def _summary_reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep what stays positive."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _partition_summaries(k: int):
+    """``mapInPandas`` body: per UTC day, a Misra-Gries summary of at most k counters.
+
+    Counts are added batch by batch and reduced whenever a day holds more
+    than 2k counters, so memory stays bounded whatever the vocabulary.  The
+    day's exact number of occurrences is emitted under a null tag.
+    """
+
+    def summarize(batches):
+        held: dict = {}
+        totals: dict = {}
+        for batch in batches:
+            for day, part in batch.groupby("day", sort=False):
+                counts = part["tag"].value_counts()
+                totals[day] = totals.get(day, 0) + int(len(part))
+                merged = held[day].add(counts, fill_value=0) if day in held else counts
+                held[day] = _summary_reduce(merged, 2 * k) if len(merged) > 2 * k else merged
+        for day, counts in held.items():
+            counts = _summary_reduce(counts, k)
+            out = pd.DataFrame({"day": day, "tag": counts.index.astype(object), "c": counts.values.astype("int64")})
+            total = pd.DataFrame({"day": [day], "tag": [None], "c": [totals[day]]})
+            yield pd.concat([out, total], ignore_index=True)
+
+    return summarize
+
 
-    Counts are exact per (day, tag), from one map-side-combined aggregation;
-    the per-day total comes from the same counts.  Exact counts meet any
-    error bound, and the aggregation spills rather than growing without
-    bound in memory.
+def approx_top_tags(tags: DataFrame, phi: float = 0.001, eps: float = 0.0001, ts: str = "ts") -> DataFrame:
+    """Heavy-hitter tags per UTC day with estimated counts: ``(day, tag, est_cnt)``.
+
+    Mergeable Misra-Gries summaries (Agarwal et al., 2012) with
+    ``k = ceil(1 / eps)`` counters: every task summarizes its own rows, so at
+    most k rows per task and day are shuffled; the summaries are summed per
+    (day, tag) and reduced once more by the day's (k+1)-th largest sum.  An
+    estimate never exceeds the true count and falls short by at most
+    ``eps * N``, so reporting tags with ``est >= (phi - eps) * N`` keeps every
+    tag at or above ``phi * N`` and none below ``(phi - eps) * N``.
     """
-    counts = tags.groupBy(utc_day(ts).alias("day"), "tag").agg(F.count(F.lit(1)).alias("est_cnt"))
-    totals = counts.groupBy("day").agg(F.sum("est_cnt").alias("_n"))
+    k = int(math.ceil(1.0 / eps))
+    rows = tags.select(utc_day(ts).alias("day"), "tag")
+    summaries = rows.mapInPandas(_partition_summaries(k), "day date, tag string, c long")
+    summed = summaries.groupBy("day", "tag").agg(F.sum("c").alias("c"))
+    totals = summed.where(F.col("tag").isNull()).select("day", F.col("c").alias("_n"))
+    counters = summed.where(F.col("tag").isNotNull())
+    by_day = Window.partitionBy("day").orderBy(F.col("c").desc())
+    cut = (
+        counters.withColumn("_r", F.row_number().over(by_day))
+        .where(F.col("_r") == k + 1)
+        .select("day", F.col("c").alias("_cut"))
+    )
+    est = counters.join(cut, "day", "left").select(
+        "day", "tag", (F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).alias("est_cnt")
+    )
     return (
-        counts.join(totals, "day", "inner")
-        .where(F.col("est_cnt") >= F.lit(phi) * F.col("_n"))
-        .select("day", "tag", "est_cnt")
+        est.join(totals, "day", "inner")
+        .where((F.col("est_cnt") > 0) & (F.col("est_cnt") >= F.lit(phi - eps) * F.col("_n")))
+        .select("day", "tag", F.col("est_cnt").cast("long").alias("est_cnt"))
     )
 
 

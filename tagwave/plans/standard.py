@@ -459,9 +459,9 @@ def chart_page_panels(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, fl
 # Sketches
 # ----------------------------------------------------------------------------
 
-def approx_top_tags(spark: SparkSession, root: str, phi: float = 0.001) -> DataFrame:
-    """Each day's heavy-hitter tags with their counts."""
-    return SK.approx_top_tags(tags(spark, root, ("ts",)), phi)
+def approx_top_tags(spark: SparkSession, root: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
+    """Each day's heavy-hitter tags with estimated counts, from bounded-memory summaries."""
+    return SK.approx_top_tags(tags(spark, root, ("ts",)), phi, eps)
 
 
 def approx_distinct_authors_per_tag(spark: SparkSession, root: str) -> DataFrame:

@@ -126,3 +126,25 @@ def test_components_match_brute_force(spark):
     post_tags = spark.createDataFrame(rows, "post_id long, tag string")
     got = {(r.tag, r.component, r.size) for r in G.connected_components(spark, G.cooccurrence_edges(post_tags, 2)).collect()}
     assert got == {("#a", "#a", 2), ("#b", "#a", 2), ("#x", "#x", 2), ("#y", "#x", 2)}
+
+
+def exact_daily(spark, root):
+    occ = standard.tags(spark, root, ("ts",)).select(F.to_date("ts").alias("day"), "tag")
+    counts = {(r.day, r.tag): r.n for r in occ.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("n")).collect()}
+    totals = {r.day: r.n for r in occ.groupBy("day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return counts, totals
+
+
+@pytest.mark.parametrize("eps", [0.0001, 0.01])
+def test_heavy_hitters_keep_their_bounds(spark, sf001, eps):
+    phi = 0.02
+    counts, totals = exact_daily(spark, sf001)
+    got = {(r.day, r.tag): r.est_cnt for r in standard.approx_top_tags(spark, sf001, phi, eps).collect()}
+    for (day, tag), true in counts.items():
+        n = totals[day]
+        if true >= phi * n:
+            assert (day, tag) in got
+        if true < (phi - eps) * n:
+            assert (day, tag) not in got
+    for key, est in got.items():
+        assert abs(est - counts[key]) <= eps * totals[key[0]]
