@@ -167,3 +167,60 @@ def test_idle_rules_match_a_sequential_fold(spark, folder):
             expected.add((feed, no, seq[i][1], seq[i][0]))
     got = {(r.feed, r.alert_no, r.msg_id, r.received_at) for r in standard.relay_idle_watchdog(spark, sf001).collect()}
     assert got == expected
+
+
+def test_table_page_replay(spark, sf001):
+    page = standard.table_page_boards(spark, sf001).collect()
+    at = max(r.as_of for r in page if r.panel == "global")
+    glob = {r.rnk: (r.tag, r.cnt) for r in standard.top_tags(spark, sf001).collect() if r.window_end == at}
+    lang_rows = [r for r in standard.top_tags_by_language(spark, sf001).collect() if r.window_end <= at]
+    newest = {}
+    for r in lang_rows:
+        newest[r.lang] = max(newest.get(r.lang, r.window_end), r.window_end)
+    entries = {(r.lang, r.window_end, r.rnk): (r.tag, r.cnt) for r in lang_rows}
+    excluded = {r.lang for r in standard.lang_list(spark, sf001, "excluded").collect()}
+    shown = {r.lang: r.name for r in standard.catalog(spark, sf001).collect() if r.lang not in excluded}
+    expected = set()
+    for slot in range(1, 11):
+        tag, cnt = glob.get(slot, (None, None))
+        expected.add(("global", slot, None, tag, cnt, at))
+        for lang, name in shown.items():
+            as_of = newest.get(lang)
+            entry = entries.get((lang, as_of, slot), (None, None))
+            expected.add((lang, slot, name, entry[0], entry[1], as_of))
+    got = {(r.panel, r.slot, r.name, r.tag, r.cnt, r.as_of) for r in page}
+    assert len(page) == 10 * (len(shown) + 1)
+    assert got == expected
+
+
+def test_chart_page_replay(spark, sf001):
+    featured = {r.lang: r.position for r in standard.lang_list(spark, sf001, "featured").collect()}
+    panels = defaultdict(lambda: defaultdict(dict))
+    for r in standard.top_tags(spark, sf001).collect():
+        panels["all"][r.window_end][r.tag] = (r.rnk, r.cnt)
+    for r in standard.top_tags_by_language(spark, sf001).collect():
+        if r.lang in featured:
+            panels[r.lang][r.window_end][r.tag] = (r.rnk, r.cnt)
+    expected = set()
+    for panel, boards in panels.items():
+        position = 0 if panel == "all" else featured[panel]
+        prev = None
+        for end in sorted(boards):
+            cur = boards[end]
+            if len(cur) != 10:
+                continue
+            scale = max(5, max(c for _, c in cur.values()))
+            for tag, (k, c) in cur.items():
+                p = prev.get(tag) if prev else None
+                expected.add((end, panel, tag, position, "update" if p else "enter", c, k,
+                              p[1] if p else None, p[0] if p else None, scale, round(c / scale, 9)))
+            for tag, (k, c) in (prev or {}).items():
+                if tag not in cur:
+                    expected.add((end, panel, tag, position, "exit", None, None, c, k, scale, None))
+            prev = cur
+    got = {
+        (r.window_end, r.panel, r.tag, r.position, r.change, r.cnt, r.rnk, r.prev_cnt, r.prev_rnk, r.scale_max,
+         round(r.ratio, 9) if r.ratio is not None else None)
+        for r in standard.chart_page_panels(spark, sf001).collect()
+    }
+    assert got == expected
