@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from datetime import timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -224,3 +225,106 @@ def test_chart_page_replay(spark, sf001):
         for r in standard.chart_page_panels(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_cooccurrence_components_replay(spark, sf001):
+    post_tags = defaultdict(set)
+    for r in standard.extract_tags(spark, sf001).collect():
+        post_tags[r.post_id].add(r.tag)
+    pair_posts = defaultdict(int)
+    for tags in post_tags.values():
+        ordered = sorted(tags)
+        for i, a in enumerate(ordered):
+            for b in ordered[i + 1:]:
+                pair_posts[(a, b)] += 1
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for (a, b), n in pair_posts.items():
+        if n >= 3:
+            parent.setdefault(a, a)
+            parent.setdefault(b, b)
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for t in parent:
+        members[find(t)].append(t)
+    expected = {(t, min(ms), len(ms)) for ms in members.values() for t in ms}
+    got = {(r.tag, r.component, r.size) for r in standard.tag_cooccurrence_components(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_padding_and_held_boards_over_a_range(spark, sf001):
+    boards = standard.top_tags_by_language(spark, sf001).collect()
+    glob = standard.top_tags(spark, sf001).collect()
+    ends = sorted({r.window_end for r in boards})
+    start = ends[len(ends) // 2]
+    stop = start + timedelta(minutes=30)
+    ticks = [start + timedelta(seconds=5 * i) for i in range(int((stop - start).total_seconds() // 5) + 1)]
+    by_key = {(r.window_end, r.lang, r.rnk): (r.tag, r.cnt) for r in boards}
+    by_key.update({(r.window_end, "global", r.rnk): (r.tag, r.cnt) for r in glob})
+    panels = [r.lang for r in standard.catalog(spark, sf001).collect()] + ["global"]
+    expected = {
+        (t, p, s) + by_key.get((t, p, s), (None, None)) for t in ticks for p in panels for s in range(1, 11)
+    }
+    got = {
+        (r.window_end, r.panel, r.slot, r.tag, r.cnt)
+        for r in standard.pad_boards(spark, sf001, start=start.replace(tzinfo=timezone.utc), end=stop.replace(tzinfo=timezone.utc)).collect()
+    }
+    assert got == expected
+
+    history = defaultdict(dict)
+    for r in boards:
+        history[r.lang].setdefault(r.window_end, []).append((r.rnk, r.tag, r.cnt))
+    expected = set()
+    for lang, per_tick in history.items():
+        known = sorted(per_tick)
+        for t in ticks:
+            past = [e for e in known if e <= t]
+            if past:
+                for rnk, tag, cnt in per_tick[past[-1]]:
+                    expected.add((t, lang, rnk, past[-1], tag, cnt))
+    got = {
+        (r.window_end, r.lang, r.rnk, r.as_of, r.tag, r.cnt)
+        for r in standard.latest_boards(spark, sf001, start=start.replace(tzinfo=timezone.utc), end=stop.replace(tzinfo=timezone.utc)).collect()
+    }
+    assert got == expected
+
+
+def test_held_series_replay(spark, sf001):
+    samples = defaultdict(dict)
+    for r in standard.read_named(spark, sf001, "series_points").collect():
+        if r.value is not None:
+            prev = samples[r.series_key].get(r.observed_at)
+            samples[r.series_key][r.observed_at] = r.value if prev is None else max(prev, r.value)
+    first = min(t for s in samples.values() for t in s)
+    start = first.replace(microsecond=0) + timedelta(hours=20)
+    stop = start + timedelta(hours=2)
+    step = timedelta(seconds=10)
+    grid = [start + step * i for i in range(int((stop - start) / step) + 1)]
+    expected = set()
+    for key, points in samples.items():
+        times = sorted(points)
+        for g in grid:
+            past = [t for t in times if t <= g]
+            if past:
+                expected.add((key, g, points[past[-1]]))
+    got = {
+        (r.series_key, r.ts, r.value)
+        for r in standard.hold_series(
+            spark, sf001, step="10 seconds", start=start.replace(tzinfo=timezone.utc), end=stop.replace(tzinfo=timezone.utc)
+        ).collect()
+    }
+    assert got == expected
+    last = standard.hold_series(
+        spark, sf001, step="10 seconds", start=start.replace(tzinfo=timezone.utc),
+        end=stop.replace(tzinfo=timezone.utc), last_n=5,
+    ).collect()
+    assert {r.ts for r in last} <= set(grid[-5:])
+    assert len(last) == len({(k, g) for k, g, _ in expected if g in grid[-5:]})
