@@ -601,3 +601,33 @@ def guess_post_language(spark: SparkSession, root: str) -> DataFrame:
         F.col("text").rlike("[^ \\t\\n\\x0B\\f\\r]")
     ).distinct()
     return LID.guess(targets, weights, langs)
+
+
+def stream_heartbeat_ticks(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, extra_ticks: int = 3) -> DataFrame:
+    """Ticks of the live job on the processing clock with heartbeat rows, empty ticks included.
+
+    The stored posts are read once and stamped with the read instant; the
+    ``rate`` source then adds a tagless row every second, which keeps the
+    watermark moving, so every window closes on time and reaches the tick
+    table even when no post arrives.  The job runs for one window length
+    plus ``extra_ticks`` slides after its first window closes, then stops.
+    """
+    work = new_work_dir(spark, "heartbeat-ticks")
+    query = SB.live_trend_boards(
+        spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", size, slide, k, "0 seconds",
+        time="processing", heartbeat=True, available_now=False,
+    )
+    slide_s = duration_us(slide) / 1_000_000
+    budget = 3 * (duration_us(size) / 1_000_000 + (extra_ticks + 1) * slide_s) + 60
+    waited = 0.0
+    try:
+        while waited < budget:
+            query.awaitTermination(slide_s)
+            waited += slide_s
+            if query.exception() is not None:
+                raise query.exception()
+            if SB.written_batches(spark, f"{work}/out", "ticks") > extra_ticks:
+                break
+    finally:
+        query.stop()
+    return SB.read_board_table(spark, f"{work}/out", "ticks").select("window_end", "n_entries", "is_empty")

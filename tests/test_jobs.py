@@ -148,3 +148,12 @@ def test_heavy_hitters_keep_their_bounds(spark, sf001, eps):
             assert (day, tag) not in got
     for key, est in got.items():
         assert abs(est - counts[key]) <= eps * totals[key[0]]
+
+
+def test_heartbeat_keeps_ticks_coming_on_a_quiet_stream(spark, small):
+    ticks = standard.stream_heartbeat_ticks(spark, small, size="10 seconds", slide="2 seconds").orderBy("window_end").collect()
+    assert len(ticks) >= 4
+    gaps = {(b.window_end - a.window_end).total_seconds() for a, b in zip(ticks, ticks[1:])}
+    assert gaps == {2.0}
+    assert any(not t.is_empty for t in ticks) and ticks[-1].is_empty
+    assert all(t.is_empty == (t.n_entries == 0) for t in ticks)
