@@ -10,6 +10,7 @@ rerun with the same input writes the same tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,28 @@ from tagwave.sources.tables import FEED_POSTS, read_table
 BOARD_COLUMNS = ("window_end", "scope", "lang", "tag", "cnt", "rnk")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs_path(spark, path)
     return fs.exists(hadoop_path)
 
 
+def _run_staging(target: str) -> str:
+    """A staging folder under ``target`` that belongs to this run only."""
+    return os.path.join(target, "_staging", uuid.uuid4().hex)
+
+
+def _drop_run_staging(spark: SparkSession, staging: str) -> None:
+    """Delete the staging folder this run created (and nothing else)."""
+    fs, hadoop_path = _fs_path(spark, staging)
+    fs.delete(hadoop_path, True)
+
+
 def replace_windows(
     spark: SparkSession,
     rows: DataFrame,
@@ -63,8 +79,8 @@ def replace_windows(
     )
 
 
-def range_boards(posts: DataFrame, from_us: int | None, to_us: int | None, size, slide, k) -> DataFrame:
-    """Global and language boards of the windows ending in ``[from_us, to_us)``.
+def range_counts(posts: DataFrame, from_us: int | None, to_us: int | None, size, slide) -> DataFrame:
+    """Language counts of the windows ending in ``[from_us, to_us)``.
 
     Only posts that can fall in those windows are read: the time filter is a
     literal on the scan column, so Parquet skips the rest.
@@ -80,7 +96,12 @@ def range_boards(posts: DataFrame, from_us: int | None, to_us: int | None, size,
         counts = counts.where(micros("window_end") >= from_us)
     if to_us is not None:
         counts = counts.where(micros("window_end") < to_us)
-    return R.scoped_boards(counts, k).select(*BOARD_COLUMNS)
+    return counts
+
+
+def range_boards(posts: DataFrame, from_us: int | None, to_us: int | None, size, slide, k) -> DataFrame:
+    """Global and language boards of the windows ending in ``[from_us, to_us)``."""
+    return R.scoped_boards(range_counts(posts, from_us, to_us, size, slide), k).select(*BOARD_COLUMNS)
 
 
 def board_messages(boards: DataFrame) -> DataFrame:
@@ -107,21 +128,27 @@ def batch_trend_boards(
 
     Writes ``target/boards`` (board rows) and ``target/messages`` (one
     global and one per-language JSON message per window), both partitioned
-    by UTC day, replacing only the windows in the range.
+    by UTC day, replacing only the windows in the range.  The language
+    counts are written once to a staging table under ``target``, so the
+    posts are scanned and counted once for both scopes, and a lost executor
+    re-reads that table instead of recounting.
     """
     from tagwave.functions.time import instant_us
 
     from_us = instant_us(start) if start is not None else None
     to_us = instant_us(end) if end is not None else None
     posts = to_posts(read_table(spark, source, FEED_POSTS, "feed_posts"))
-    boards = range_boards(posts, from_us, to_us, size, slide, k)
+    staging = _run_staging(target)
+    counts_path = os.path.join(staging, "counts")
+    range_counts(posts, from_us, to_us, size, slide).write.mode("overwrite").parquet(counts_path)
+    boards = R.scoped_boards(spark.read.parquet(counts_path), k).select(*BOARD_COLUMNS)
     lo = from_us if from_us is not None else -(2**62)
     hi = to_us if to_us is not None else 2**62
-    staging = os.path.join(target, "_staging")
     replace_windows(spark, boards, os.path.join(target, "boards"), os.path.join(staging, "boards"), lo, hi)
     replace_windows(
         spark, board_messages(boards), os.path.join(target, "messages"), os.path.join(staging, "messages"), lo, hi
     )
+    _drop_run_staging(spark, staging)
 
 
 def incremental_board_refresh(
@@ -153,6 +180,7 @@ def incremental_board_refresh(
         .collect()
     )
     processed = []
+    staging = _run_staging(target)
     for day, lo, hi in spans:
         if day is None or str(day) in done:
             continue
@@ -161,9 +189,9 @@ def incremental_board_refresh(
         read_so_far = posts.where(F.col("_day") <= F.lit(day)).drop("_day")
         boards = range_boards(read_so_far, from_us, to_us, size, slide, k).where(F.col("scope") == "lang")
         rows = boards.select("window_end", "lang", "rnk", "tag", "cnt")
-        replace_windows(
-            spark, rows, os.path.join(target, "boards"), os.path.join(target, "_staging", str(day)), from_us, to_us
-        )
+        replace_windows(spark, rows, os.path.join(target, "boards"), os.path.join(staging, str(day)), from_us, to_us)
         spark.createDataFrame([(str(day),)], "day string").write.mode("append").parquet(log)
         processed.append(str(day))
+    if _exists(spark, staging):
+        _drop_run_staging(spark, staging)
     return processed
