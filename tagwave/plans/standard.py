@@ -609,8 +609,8 @@ def stream_heartbeat_ticks(spark: SparkSession, root: str, size=SIZE, slide=SLID
     The stored posts are read once and stamped with the read instant; the
     ``rate`` source then adds a tagless row every second, which keeps the
     watermark moving, so every window closes on time and reaches the tick
-    table even when no post arrives.  The job runs for one window length
-    plus ``extra_ticks`` slides after its first window closes, then stops.
+    table even when no post arrives.  The job stops once ``extra_ticks``
+    empty ticks have closed (or after a generous time budget).
     """
     work = new_work_dir(spark, "heartbeat-ticks")
     query = SB.live_trend_boards(
@@ -626,7 +626,9 @@ def stream_heartbeat_ticks(spark: SparkSession, root: str, size=SIZE, slide=SLID
             waited += slide_s
             if query.exception() is not None:
                 raise query.exception()
-            if SB.written_batches(spark, f"{work}/out", "ticks") > extra_ticks:
+            if SB.written_batches(spark, f"{work}/out", "ticks") and (
+                SB.read_board_table(spark, f"{work}/out", "ticks").where(F.col("is_empty")).count() >= extra_ticks
+            ):
                 break
     finally:
         query.stop()

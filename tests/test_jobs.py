@@ -155,5 +155,7 @@ def test_heartbeat_keeps_ticks_coming_on_a_quiet_stream(spark, small):
     assert len(ticks) >= 4
     gaps = {(b.window_end - a.window_end).total_seconds() for a, b in zip(ticks, ticks[1:])}
     assert gaps == {2.0}
-    assert any(not t.is_empty for t in ticks) and ticks[-1].is_empty
     assert all(t.is_empty == (t.n_entries == 0) for t in ticks)
+    last_data = max(i for i, t in enumerate(ticks) if not t.is_empty)
+    assert len(ticks) - 1 - last_data >= 3
+    assert all(t.is_empty for t in ticks[last_data + 1:])
