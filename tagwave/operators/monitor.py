@@ -7,10 +7,10 @@ not counted), else an empty tick adds 1.  Non-empty ticks never reset it.
 The counter only takes ``limit + 2`` values, so each tick is a small
 function from counter to counter, and a run of ticks is the composition of
 those functions.  The fold is therefore split into time chunks: each chunk
-computes, in parallel, its end state for every possible start state; a
-short scan over the chunks of a key composes them into each chunk's true
-start state; then every chunk replays its own ticks to place the alerts.
-No key's whole history is gathered into one array.
+computes, in parallel, its end state for every possible start state; one
+sequential pass over a key's chunk functions (``limit + 2`` integers per
+chunk) gives each chunk's true start state; then every chunk replays its
+own ticks to place the alerts.  No key's ticks are gathered into one array.
 """
 
 from __future__ import annotations
@@ -51,14 +51,27 @@ def _fold_chunks(
         "_trans",
         F.transform(states, lambda s: F.aggregate("_msgs", s, lambda n, m: _step(n, m["_empty"], limit))),
     )
+    per_key = chunks.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("_chunk", "_trans"))).alias("_all")
+    )
     initial = F.lit(0)
     if start is not None:
-        chunks = chunks.join(start.select(*keys, F.col("n").alias("_n0")), list(keys), "left")
+        per_key = per_key.join(start.select(*keys, F.col("n").alias("_n0")), list(keys), "left")
         initial = F.coalesce(F.col("_n0"), F.lit(0))
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return chunks.withColumn("_prior", F.collect_list("_trans").over(before)).withColumn(
-        "_start", F.aggregate("_prior", initial, lambda s, t: F.element_at(t, s + 1))
+    no_starts = F.filter(F.transform("_all", lambda c: c["_chunk"]), lambda c: F.lit(False))
+    scan = F.aggregate(
+        "_all",
+        F.struct(initial.alias("s"), no_starts.alias("starts")),
+        lambda acc, c: F.struct(
+            F.element_at(c["_trans"], acc["s"] + 1).alias("s"),
+            F.array_append(acc["starts"], acc["s"].cast("long")).alias("starts"),
+        ),
     )
+    starts = per_key.select(
+        *keys,
+        F.explode(F.arrays_zip(F.transform("_all", lambda c: c["_chunk"]).alias("_chunk"), scan["starts"].alias("_start"))).alias("_z"),
+    ).select(*keys, F.col("_z._chunk").alias("_chunk"), F.col("_z._start").cast("int").alias("_start"))
+    return chunks.join(starts, [*keys, "_chunk"], "inner")
 
 
 def idle_alerts(

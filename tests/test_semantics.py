@@ -157,3 +157,17 @@ def test_message_validation(spark):
         (1, 1, 1, None, "#a", 3), (1, 1, 2, None, "#b", 2), (6, 1, 1, "en", "#a", 1)
     ]
     assert sorted(r.msg_id for r in quarantine.collect()) == [2, 3, 4, 5]
+
+
+def test_idle_fold_continues_from_a_carried_state(spark):
+    pattern = "".join("E" if (i * 7) % 5 else "N" for i in range(300))
+    whole = brute_idle(pattern)
+    ticks = idle_ticks(spark, pattern)
+    cut = at(5 * 150)
+    first = ticks.where(F.col("window_end") <= F.lit(cut))
+    rest = ticks.where(F.col("window_end") > F.lit(cut))
+    state = MON.idle_state_after(first, ["feed"], ["window_end"], chunk_us=60_000_000)
+    a = MON.idle_alerts(first, ["feed"], ["window_end"], chunk_us=60_000_000).collect()
+    b = MON.idle_alerts(rest, ["feed"], ["window_end"], chunk_us=60_000_000, start=state).collect()
+    got = sorted(r.window_end for r in a + b)
+    assert got == [at(5 * i).replace(tzinfo=None) for i in whole]
