@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,30 +26,41 @@ def cooccurrence_edges(post_tags: DataFrame, min_posts: int = 3) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(tag, component, size)``: component = least tag of its connected component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``(a, b)``: the least node that it can reach.
 
-    Min-label propagation: each round a vertex takes the least label among
-    itself and its neighbours, then jumps to its label's label.  Each round
-    is checkpointed to the shared folder, so lineage stays short and a lost
-    executor recomputes one round only.  The driver only reads a count of
-    changed labels per round.
+    Each round points every node's larger neighbours, then its smaller ones, at the least node
+    around it.  This turns any component into a star, also a long chain, in a number of rounds
+    that grows with the logarithm of its size; it ends when a round changes nothing.  Each round's
+    edges are checkpointed to the shared folder, so the input is read once and a lost executor
+    costs one round.  The driver reads one count and one checksum a round.
     """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    before, now = None, _checksum(edges)
+    while now != before:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("_least"))
+        edges = _down(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("_least").alias("b")))
+        least = edges.groupBy("a").agg(F.min("b").alias("_least"))
+        kept = edges.join(least, "a").select(F.col("b").alias("a"), F.col("_least").alias("b"))
+        edges = _down(kept.union(least)).checkpoint()
+        before, now = now, _checksum(edges)
+    return nodes.join(edges.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("component")
     )
-    labels = both.select(F.col("src").alias("v")).distinct().withColumn("lbl", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        seen = both.join(labels.withColumnRenamed("v", "dst"), "dst").groupBy("src").agg(F.min("lbl").alias("_m"))
-        stepped = labels.join(seen.withColumnRenamed("src", "v"), "v", "left").select(
-            "v", F.least("lbl", F.coalesce("_m", "lbl")).alias("lbl")
-        )
-        hop = stepped.select(F.col("v").alias("lbl"), F.col("lbl").alias("_hop"))
-        jumped = stepped.join(hop, "lbl", "left").select("v", F.least("lbl", F.coalesce("_hop", "lbl")).alias("lbl"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("lbl", "_old"), "v").where(F.col("lbl") != F.col("_old")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("lbl").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "lbl").select(F.col("v").alias("tag"), F.col("lbl").alias("component"), "size")
+
+
+def _down(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").distinct()
+
+
+def _checksum(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def tag_clusters(edges: DataFrame) -> DataFrame:
+    """``(tag, component, size)``: component = least tag of its connected component."""
+    labels = connected_components(edges).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("tag"), "component", "size")

@@ -580,7 +580,7 @@ def stream_message_ingest(spark: SparkSession, root: str) -> DataFrame:
 def tag_cooccurrence_components(spark: SparkSession, root: str, min_posts: int = 3) -> DataFrame:
     """Connected components of tags linked by at least ``min_posts`` shared posts."""
     post_tags = TK.tag_occurrences(feed_posts(spark, root), ("post_id",))
-    return G.connected_components(spark, G.cooccurrence_edges(post_tags, min_posts))
+    return G.tag_clusters(G.cooccurrence_edges(post_tags, min_posts))
 
 
 def language_training_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -124,7 +124,7 @@ def test_language_guess_held_out_accuracy(spark, sf001):
 def test_components_match_brute_force(spark):
     rows = [(p, t) for p, ts in enumerate([["#a", "#b"], ["#a", "#b"], ["#b", "#c"], ["#x", "#y"], ["#x", "#y"], ["#q"]]) for t in ts]
     post_tags = spark.createDataFrame(rows, "post_id long, tag string")
-    got = {(r.tag, r.component, r.size) for r in G.connected_components(spark, G.cooccurrence_edges(post_tags, 2)).collect()}
+    got = {(r.tag, r.component, r.size) for r in G.tag_clusters(G.cooccurrence_edges(post_tags, 2)).collect()}
     assert got == {("#a", "#a", 2), ("#b", "#a", 2), ("#x", "#x", 2), ("#y", "#x", 2)}
 
 
