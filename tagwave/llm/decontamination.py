@@ -12,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwave.llm import words as W
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOWS = "id {id}, length int, print long, start long, windows array<long>"
 
 
@@ -44,6 +43,19 @@ def window_prints(table: DataFrame, key: str, text: str, lengths: list[int], win
     return table.select(key, text).where(F.col(text).isNotNull()).mapInArrow(scan, WINDOWS.format(id=kind))
 
 
+def word_counts(text: Column) -> Column:
+    """The number of words of each text, in any case; 0 for a null text."""
+
+    def of_batch(texts: pa.Array) -> pa.Array:
+        counts = np.zeros(len(texts), dtype=np.int64)
+        for first, data, offsets in W.blocks(texts):
+            rows = W.find(W.lower(data), offsets, W.LETTER_OR_DIGIT)[2]
+            counts[first:first + len(offsets) - 1] = np.bincount(rows, minlength=len(offsets) - 1)
+        return pa.array(counts)
+
+    return F.arrow_udf(of_batch, "long")(text)
+
+
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
     """``(doc_id, start, length, item_id)``: every window of a document that a benchmark item holds too.
 
@@ -51,11 +63,10 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     case.  Null texts have no words.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    size = F.least(F.regexp_count("text", F.lit(WORD)), F.lit(window))
-    lengths = sorted(r[0] for r in items.select(size).distinct().collect() if r[0])
+    own = F.least(word_counts(F.col("text")), F.lit(window)).alias("_own")
+    lengths = sorted(r[0] for r in items.select(own).distinct().collect() if r[0])
     if not lengths:
         lengths = [window]
-    own = F.least(F.regexp_count("text", F.lit(WORD)), F.lit(window)).alias("_own")
     known = window_prints(items, "item_id", "text", lengths, window, gram).select(
         F.col("id").alias("item_id"), "length", "print", F.explode("windows").alias("window")
     ).join(items.select("item_id", own).distinct(), "item_id").where("length = _own").drop("_own").distinct()
@@ -86,7 +97,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     hits = benchmark_hits(documents, benchmark, window, gram).groupBy("doc_id").agg(
         union.alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
-    counts = documents.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    counts = documents.select("doc_id", word_counts(F.col("text")).alias("n_words"))
     return counts.join(hits, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), F.col("n_hit").isNotNull().alias("contaminated"),
