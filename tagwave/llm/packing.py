@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tagwave.llm.tokenizing import word_encoder
 
 PIECES = "doc_id {id}, start long, ids binary, doc_tokens long, sequence_id long, offset long"
-MERGED_TASKS = 16
+MERGED_TASKS = 4
 ROWS = 2000
 
 
@@ -98,12 +98,10 @@ def pack_documents(
             nonlocal number
             for batch in batches:
                 for doc_id, text in zip(batch.column(0), batch.column(1)):
-                    ids = encoder.encode(text.as_py() or "")
-                    ids.append(end_id)
-                    raw, doc_id = ids.tobytes(), doc_id.as_py()
-                    for start in range(0, len(ids), length):
-                        piece = raw[4 * start:4 * (start + length)]
-                        windows.put(len(piece) // 4, [(doc_id, start, piece, len(ids))])
+                    ids, doc_id = encoder.encode(text.as_py() or "") + end_id.to_bytes(4, "little"), doc_id.as_py()
+                    for start in range(0, len(ids) // 4, length):
+                        piece = ids[4 * start:4 * (start + length)]
+                        windows.put(len(piece) // 4, [(doc_id, start, piece, len(ids) // 4)])
                     while closed:
                         yield _placed(number, closed.pop(), number)
                         number += 1

@@ -119,5 +119,5 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents")
     counted = documents.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_counts(F.col("text"), tokenizer_path(WORD_TOKENIZER)).alias("n_tokens"))
+        token_counts(F.col("text"), tokenizer_path(WORD_TOKENIZER), by_word=True).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)

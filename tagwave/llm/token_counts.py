@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagwave.llm.tokenizing import load_tokenizer
+from tagwave.llm.tokenizing import load_tokenizer, word_encoder
 
 AGREE = 3
 BATCH_CHARACTERS = 1 << 20
@@ -90,14 +90,18 @@ def spliced_ids(text: str, path: str, chunk: int = 1 << 16, overlap: int = 512)
     return done + left[1][skipped:]
 
 
-def token_counts(text: Column, tokenizer: str, chunk: int = 1 << 16, overlap: int = 512) -> Column:
+def token_counts(text: Column, tokenizer: str, chunk: int = 1 << 16, overlap: int = 512, by_word: bool = False) -> Column:
     """The number of tokens of each text, as the library counts the whole text; 0 for a null text.
 
-    Texts of at most ``chunk`` characters are encoded at once, longer ones piece by piece.
+    Texts of at most ``chunk`` characters are encoded at once, longer ones piece by piece.  ``by_word`` lets
+    the short ones use a WordEncoder, which is faster for the tokenizers that it is made for.
     """
 
     def of_batch(texts: pa.Array) -> pa.Array:
         counts, short, held, count = np.zeros(len(texts), dtype=np.int64), [], 0, _library(tokenizer)[0]
+        if by_word:
+            encoder = word_encoder(tokenizer)
+            count = lambda texts: [len(encoder.encode(x)) // 4 for x in texts]
         for i, value in enumerate(texts):
             whole = value.as_py() or ""
             if len(whole) > chunk:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
-from itertools import chain
 
-MOST_WORDS = 200_000
+MOST_WORDS = 400_000
+#: Lower-case Latin letters.  Normalising a word of these changes nothing, and it is one unit to the tokenizer.
+LATIN = re.compile("[a-zß-öø-ɏ]+")
 
 
 @functools.cache
@@ -19,27 +21,46 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordEncoder(dict):
-    """Token ids of texts for tokenizers that never join characters across white space.
+    """Token ids of texts, as unsigned 32-bit integers, for lower-casing tokenizers that drop white space.
 
     Such a tokenizer gives a text the ids of its words, one after another, so each distinct word is
-    encoded once.  The memory starts anew at ``MOST_WORDS`` words.
+    encoded once.  Words of Latin letters go straight to the tokenizer's merge rules; a full stop or comma
+    after a letter is a unit of its own.  The memory starts anew at ``MOST_WORDS`` words.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = load_tokenizer(path)
-
-    def __missing__(self, word: bytes) -> list[int]:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = byte_letters()
+
+    def __missing__(self, word: bytes) -> bytes:
+        tail = word[-1:] if word[-1:] in b".," and word[-2:-1].isalpha() else b""
+        plain = word.removesuffix(tail).decode().lower()
+        if LATIN.fullmatch(plain):
+            if not plain.isascii():
+                plain = plain.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [token.id for token in self.merge(plain)]).tobytes()
+            if tail:
+                ids += self[tail]
+        else:
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
-    def encode(self, text: str) -> array:
-        """The ids of ``text`` as unsigned 32-bit integers."""
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text``, four bytes each."""
         if len(self) > MOST_WORDS:
             self.clear()
-        return array("I", chain.from_iterable(map(self.__getitem__, text.encode().split())))
+        return b"".join(map(self.__getitem__, text.encode().split()))
 
 
 @functools.cache

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -43,10 +43,12 @@ def test_escape_is_reversible_and_hides_control_strings(text):
     assert chat.CONTROL not in chat.escape(text)
 
 
-@given(st.text(alphabet=" \n\tabé<|endoftext>12'日", max_size=60))
+@given(st.text(alphabet=" \n\tabAÉéİΣ\u0301ßŉǅ<|endoftext>12'.,日", max_size=60))
+@settings(deadline=None)
+@example("The lamps, naïve… A.B,c it's Don't. <|endoftext|>, <|ENDOFTEXT|>. ..,, x.. 1. É, ǅ")
 def test_word_encoder_equals_the_whole_text(text):
     encoder = WordEncoder(tokenizer_path(Q.WORD_TOKENIZER))
-    assert list(encoder.encode(text)) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", [Q.WORD_TOKENIZER, Q.BYTE_TOKENIZER, Q.PIECES])
