@@ -13,26 +13,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tagwave.llm import words as W
 from tagwave.session import new_work_dir
 
-GRAM = 6
+GRAM = 8
 
 
-def _pieces(rows: DataFrame, length: int) -> DataFrame:
-    """Pieces of the texts in ``rows`` (doc_id, text, and maybe _prints: the hashes to keep)."""
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    chosen = "_prints" in rows.columns
+def _pieces(documents: DataFrame, length: int) -> DataFrame:
+    """The hash of each piece of the texts in ``documents`` (doc_id, text), or, with a third column _prints, the
+    whole pieces that have one of these hashes; the texts are packed then."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    chosen = "_prints" in documents.columns
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in W.blocks(batch.column(1)):
-                starts, ends, texts = W.find(data, offsets, W.NOT_SPACE)
-                at, counts, prints, edges = W.winnowed(W.hashes(data, starts, ends), texts, length, GRAM)
-                ids = batch.column(0).take(pa.array(first + texts[at]))
+            texts = pa.array(unpacked(batch.column(1)), pa.binary()) if chosen else batch.column(1)
+            for first, data, offsets in W.blocks(texts):
+                starts, ends, rows = W.find(data, offsets, W.NOT_SPACE)
+                at, counts, prints, edges = W.winnowed(W.hashes(data, starts, ends), rows, length, GRAM)
+                ids = batch.column(0).take(pa.array(first + rows[at]))
                 if not chosen:
                     # A run longer than any one place of its hash allows holds that hash twice.
                     twice = pa.array(np.repeat(np.arange(len(at)), 1 + (counts > length - GRAM + 1)))
@@ -43,12 +47,25 @@ def _pieces(rows: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     ids.filter(pa.array(keep)),
                     pa.array(W.signed(prints)[keep]),
-                    pa.array((at - np.searchsorted(texts, texts[at]))[keep]),
+                    pa.array((at - np.searchsorted(rows, rows[at]))[keep]),
                     W.lists(counts[keep], W.signed(edges)[np.repeat(keep, counts)]),
                 ], names=["doc_id", "print", "start", "edges"])
 
     schema = f"doc_id {kind}, print long" + ", start long, edges array<long>" * chosen
-    return rows.mapInArrow(scan, schema)
+    return documents.mapInArrow(scan, schema)
+
+
+@F.arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Each text compressed, as whole texts are shuffled twice."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([pack(x.as_py().encode()) if x.is_valid else None for x in texts], pa.binary())
+
+
+def unpacked(texts: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 texts again; a null one is empty."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(x.as_py()) if x.is_valid else b"" for x in texts)
 
 
 def repeated_words(documents: DataFrame, length: int = 20) -> DataFrame:
@@ -61,18 +78,23 @@ def repeated_words(documents: DataFrame, length: int = 20) -> DataFrame:
     prints = _pieces(texts, length)
     again = prints.groupBy("print").count().where("count > 1").select("print")
     marked = prints.join(again, "print", "left_semi").groupBy("doc_id").agg(F.collect_set("print").alias("_prints"))
-    folder = new_work_dir(documents.sparkSession, "repeated-spans")
-    _pieces(texts.join(marked, "doc_id"), length).withColumn("path", F.xxhash64("print", "edges")).write.parquet(folder)
-    pieces = documents.sparkSession.read.parquet(folder)
-
-    paths = pieces.groupBy("path").agg(F.min(F.struct("doc_id", "start", "edges", "print")).alias("source"), F.count(F.lit(1)).alias("_n"))
-    paths = paths.select("path", "_n", "source.*")
-    sources = paths.where("_n > 1").select("path", F.col("doc_id").alias("_doc"), F.col("start").alias("_start"))
+    spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "repeated-spans")
+    found = _pieces(texts.withColumn("text", packed("text")).join(marked, "doc_id"), length)
+    found.withColumn("path", F.xxhash64("print", "edges")).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+
+    first = pieces.groupBy("path").agg(F.min(F.struct("doc_id", "start", "print", "edges")).alias("source"), F.count(F.lit(1)).alias("copies"))
+    first.select("path", "copies", "source.*").write.parquet(f"{folder}/paths")
+    paths = spark.read.parquet(f"{folder}/paths")
+    sources = paths.where("copies > 1").select("path", F.col("doc_id").alias("_doc"), F.col("start").alias("_start"))
     copies = pieces.select("path", "doc_id", "start", F.size("edges").alias("_edges")).join(sources, "path").where(
         "doc_id <> _doc or start <> _start"
     ).select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("_edges") - 1 + length).alias("end"))
 
-    edges = paths.select("print", "doc_id", "start", F.posexplode("edges").alias("_i", "edge")).select(
+    # Where all pieces with a hash are one path there is no branch, unless an edge comes twice in that path.
+    meeting = paths.groupBy("print").agg(F.count(F.lit(1)).alias("_n"), F.max(F.size("edges")).alias("_long"))
+    meeting = meeting.where((F.col("_n") > 1) | (F.col("_long") > length - GRAM + 1)).select("print")
+    edges = paths.join(meeting, "print", "left_semi").select("print", "doc_id", "start", F.posexplode("edges").alias("_i", "edge")).select(
         "print", "edge", "doc_id", (F.col("start") + F.col("_i")).alias("first")
     )
     earliest = edges.groupBy("print", "edge").agg(
@@ -94,8 +116,8 @@ def without_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
 
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
         words, removed, left = [], [], []
-        for text, cuts in zip(texts, spans):
-            own = (text.as_py() or "").encode().split()
+        for text, cuts in zip(unpacked(texts), spans):
+            own = text.split()
             words.append(len(own))
             if cuts.is_valid:
                 stay = np.ones(len(own), dtype=bool)
@@ -108,6 +130,6 @@ def without_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
             [pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.string())], names=["n_words", "n_removed", "text"])
 
     cleaned = F.arrow_udf(keep, "struct<n_words: long, n_removed: long, text: string>")
-    return documents.select("doc_id", "text").join(spans, "doc_id", "left").select(
+    return documents.select("doc_id", packed("text").alias("text")).join(spans, "doc_id", "left").select(
         "doc_id", cleaned("text", "spans").alias("_kept")
     ).select("doc_id", "_kept.*")
