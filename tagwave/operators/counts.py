@@ -2,9 +2,9 @@
 
 Sliding windows are epoch-aligned ``[window_end - size, window_end)``; a tag
 occurrence counts in every window holding its timestamp, so it lies in
-``size / slide`` windows.  Counting is a plain grouped count: Spark combines
-map-side before the shuffle, so a flood of one tag in one language is
-reduced to one row per task and window before it moves.
+``size / slide`` windows.  Spark combines counts map-side before the shuffle,
+so a flood of one tag in one language is reduced to one row per task and
+slide before it moves.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwave.functions.time import HOUR_US, floor_to, interval, utc_day
+from tagwave.functions.time import HOUR_US, duration_us, floor_to, interval, utc_day
 
 DEFAULT_SIZE = "60 seconds"
 DEFAULT_SLIDE = "5 seconds"
@@ -27,11 +27,18 @@ def window_counts(
     slide="5 seconds",
     ts: str = "ts",
 ) -> DataFrame:
-    """``(window_end, *keys, tag, cnt)`` for every window and key with cnt >= 1."""
-    win = F.window(ts, interval(size), interval(slide))
+    """``(window_end, *keys, tag, cnt)`` for every window and key with cnt >= 1.
+
+    Where windows are whole numbers of slides, occurrences are counted once per slide and only these
+    counts are added up for each window that holds the slide.
+    """
+    whole_slides = duration_us(size) % duration_us(slide) == 0
+    at = floor_to(ts, duration_us(slide)) if whole_slides else F.col(ts)
+    slides = tags.groupBy(at.alias("_at"), *keys, "tag").agg(F.count(F.lit(1)).alias("_n"))
+    win = F.window("_at", interval(size), interval(slide))
     return (
-        tags.groupBy(win.alias("_w"), *keys, "tag")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        slides.groupBy(win.alias("_w"), *keys, "tag")
+        .agg(F.sum("_n").alias("cnt"))
         .select(F.col("_w.end").alias("window_end"), *keys, "tag", "cnt")
     )
 

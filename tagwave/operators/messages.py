@@ -73,6 +73,17 @@ def _entries(arr: Column) -> Column:
     )
 
 
+def whole_json(text: Column) -> Column:
+    """``text`` as a variant; null unless all of it is one JSON value.
+
+    The parser stops after the first value, so text behind it shows only when the value is parsed inside
+    an array and inside an object.
+    """
+    inside = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    as_field = F.try_parse_json(F.concat(F.lit('{"p":'), text, F.lit("}")))
+    return F.when((F.size(inside) == 1) & as_field.isNotNull(), F.try_parse_json(text))
+
+
 def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate messages and split them into boards and a quarantine.
 
@@ -82,7 +93,7 @@ def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``quarantine`` has ``msg_id, feed, channel, sent_at, received_at,
     payload, reason`` for every invalid message.
     """
-    v = F.try_parse_json("payload")
+    v = whole_json(F.col("payload"))
     arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     by_lang_ok = F.forall("_arr", _valid_board)
     reason = (

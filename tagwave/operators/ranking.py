@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagwave.operators.counts import global_from_language_counts
 
 DEFAULT_K = 10
 
@@ -45,16 +44,14 @@ def scoped_boards(lang_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Global and language boards in one frame: ``(window_end, scope, lang, rnk, tag, cnt)``.
 
     ``scope`` is ``'global'`` (lang null) or ``'lang'``.  The global counts
-    are summed from the language counts, so both boards share one scan and
-    one shuffle of the counts.
+    are summed from the language counts by grouping sets, so both boards
+    share one scan, one shuffle of the counts and one ranking.
     """
-    glob = top_tags(global_from_language_counts(lang_counts), k).select(
-        "window_end", F.lit("global").alias("scope"), F.lit(None).cast("string").alias("lang"), "rnk", "tag", "cnt"
+    sets = [["window_end", "tag", "lang"], ["window_end", "tag"]]
+    both = lang_counts.groupingSets(sets, "window_end", "tag", "lang").agg(
+        F.when(F.grouping("lang") == 1, "global").otherwise("lang").alias("scope"), F.sum("cnt").cast("long").alias("cnt")
     )
-    by_lang = top_tags_by_language(lang_counts, k).select(
-        "window_end", F.lit("lang").alias("scope"), "lang", "rnk", "tag", "cnt"
-    )
-    return glob.unionByName(by_lang)
+    return rank_boards(both, ["window_end", "scope", "lang"], k).select("window_end", "scope", "lang", "rnk", "tag", "cnt")
 
 
 def top_tags_at(posts: DataFrame, at_us: int, size_us: int, lang: str | None = None, k: int = DEFAULT_K) -> DataFrame:

@@ -61,17 +61,19 @@ def replace_windows(
     ``rows`` must carry ``window_end``; the table is partitioned by ``day``.
     """
     fresh = rows.withColumn("day", utc_day("window_end"))
+    before = set()
     if _exists(spark, table):
-        days = fresh.select("day").distinct()
-        kept = (
-            spark.read.parquet(table)
-            .join(days, "day", "left_semi")
-            .where((micros("window_end") < from_us) | (micros("window_end") >= to_us))
-        )
+        first, last = (utc_day(F.timestamp_micros(F.lit(us))) for us in (from_us, to_us - 1))
+        touched = spark.read.parquet(table).where(F.col("day").between(first, last))
+        kept = touched.where((micros("window_end") < from_us) | (micros("window_end") >= to_us))
         fresh = fresh.unionByName(kept.select(*fresh.columns))
+        before = {r.day for r in touched.select("day").distinct().collect()}
     fresh.write.mode("overwrite").partitionBy("day").parquet(staging)
+    staged = spark.read.schema(fresh.schema).parquet(staging)
+    for day in before - {r.day for r in staged.select("day").distinct().collect()}:
+        staged.drop("day").limit(0).write.mode("overwrite").parquet(f"{table}/day={day}")
     (
-        spark.read.parquet(staging)
+        staged
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -610,7 +610,7 @@ def stream_heartbeat_ticks(spark: SparkSession, root: str, size=SIZE, slide=SLID
     ``rate`` source then adds a tagless row every second, which keeps the
     watermark moving, so every window closes on time and reaches the tick
     table even when no post arrives.  The job stops once ``extra_ticks``
-    empty ticks have closed (or after a generous time budget).
+    empty ticks have closed, and raises if they don't in a generous time.
     """
     work = new_work_dir(spark, "heartbeat-ticks")
     query = SB.live_trend_boards(
@@ -630,6 +630,8 @@ def stream_heartbeat_ticks(spark: SparkSession, root: str, size=SIZE, slide=SLID
                 SB.read_board_table(spark, f"{work}/out", "ticks").where(F.col("is_empty")).count() >= extra_ticks
             ):
                 break
+        else:
+            raise TimeoutError(f"fewer than {extra_ticks} empty ticks closed in {budget:.0f} s")
     finally:
         query.stop()
     return SB.read_board_table(spark, f"{work}/out", "ticks").select("window_end", "n_entries", "is_empty")

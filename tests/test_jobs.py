@@ -62,6 +62,9 @@ def test_live_boards_equal_batch_boards(spark, small, scratch):
     assert ticks.select("window_end").distinct().count() == ticks.count()
     empty = SB.read_board_table(spark, sink, "messages").where("channel = 'global' AND payload = '[]'").count()
     assert empty == ticks.where("is_empty").count()
+    sent = SB.read_board_table(spark, sink, "messages").groupBy("window_end").agg(F.sort_array(F.collect_list("channel")).alias("c"))
+    assert {tuple(r.c) for r in sent.select("c").distinct().collect()} == {("by_lang", "global")}
+    assert sent.count() == ticks.count()
 
 
 def test_stream_message_ingest_equals_batch(spark, small, scratch):
