@@ -26,8 +26,9 @@ LONGEST_WORD = 32
 LETTERS = re.compile(r"[^\W\d_]{1,%d}" % LONGEST_WORD)
 WORD_START = "▁"
 UNKNOWN = 1e-7
-BLOCK_WORDS = 200_000
-MOST_WORDS = 300_000
+BLOCK_WORDS = 100_000
+MOST_WORDS = 150_000
+LATTICE_WORDS = 8_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -178,8 +179,8 @@ class _Scores(dict):
         new = list(self)[len(self.table):]
         order = np.argsort([-len(w) for w in new], kind="stable")
         parts = [np.zeros((0, len(self.model.languages)))]
-        for first in range(0, len(order), 20_000):
-            words = [WORD_START + new[i] for i in order[first:first + 20_000]]
+        for first in range(0, len(order), LATTICE_WORDS):
+            words = [WORD_START + new[i] for i in order[first:first + LATTICE_WORDS]]
             lengths, found = lattice(words, self.model.vocabulary)
             parts.append(np.log(forward(lengths, found, self.model.pieces)[lengths, np.arange(len(words))]))
         scored = np.concatenate(parts)

@@ -16,11 +16,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tagwave.llm.tokenizing import word_encoder
+from tagwave.llm.tokenizing import WordEncoder
 
 PIECES = "doc_id {id}, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 MERGED_TASKS = 4
-ROWS = 2000
+ROWS = 500
 
 
 class OpenWindows:
@@ -89,7 +89,7 @@ def pack_documents(
     arrow = to_arrow_type(documents.schema["doc_id"].dataType)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = word_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, task = WordEncoder(tokenizer), TaskContext.get().partitionId()
         closed: list[list] = []
         windows = OpenWindows(length, open_windows, closed.append)
         number = task << 36

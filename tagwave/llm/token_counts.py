@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagwave.llm.tokenizing import load_tokenizer, word_encoder
+from tagwave.llm.tokenizing import WordEncoder, load_tokenizer
 
 AGREE = 3
 BATCH_CHARACTERS = 1 << 20
@@ -100,7 +100,7 @@ def token_counts(text: Column, tokenizer: str, chunk: int = 1 << 16, overlap: in
     def of_batch(texts: pa.Array) -> pa.Array:
         counts, short, held, count = np.zeros(len(texts), dtype=np.int64), [], 0, _library(tokenizer)[0]
         if by_word:
-            encoder = word_encoder(tokenizer)
+            encoder = WordEncoder(tokenizer)
             count = lambda texts: [len(encoder.encode(x)) // 4 for x in texts]
         for i, value in enumerate(texts):
             whole = value.as_py() or ""

@@ -7,7 +7,7 @@ import os
 import re
 from array import array
 
-MOST_WORDS = 400_000
+MOST_WORDS = 250_000
 #: Lower-case Latin letters.  Normalising a word of these changes nothing, and it is one unit to the tokenizer.
 LATIN = re.compile("[a-zß-öø-ɏ]+")
 
@@ -63,11 +63,6 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.encode().split()))
 
 
-@functools.cache
-def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
