@@ -7,9 +7,10 @@ import os
 import re
 from array import array
 
-MOST_WORDS = 250_000
-#: Lower-case Latin letters.  Normalising a word of these changes nothing, and it is one unit to the tokenizer.
-LATIN = re.compile("[a-zß-öø-ɏ]+")
+MOST_WORDS = 500_000
+#: Lower-case Latin letters, then ASCII punctuation but no apostrophe.  Normalising these changes nothing, and each
+#: of the two is one unit to the tokenizer.
+LATIN = re.compile(r"([a-zß-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 @functools.cache
@@ -32,8 +33,9 @@ class WordEncoder(dict):
     """Token ids of texts, as unsigned 32-bit integers, for lower-casing tokenizers that drop white space.
 
     Such a tokenizer gives a text the ids of its words, one after another, so each distinct word is
-    encoded once.  Words of Latin letters go straight to the tokenizer's merge rules; a full stop or comma
-    after a letter is a unit of its own.  The memory starts anew at ``MOST_WORDS`` words.
+    encoded once.  Words of Latin letters go straight to the tokenizer's merge rules, in lower case and
+    without the punctuation behind them, which is encoded on its own.  The memory starts anew at
+    ``MOST_WORDS`` words.
     """
 
     def __init__(self, path: str):
@@ -43,16 +45,18 @@ class WordEncoder(dict):
         self.letters = byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
-        tail = word[-1:] if word[-1:] in b".," and word[-2:-1].isalpha() else b""
-        plain = word.removesuffix(tail).decode().lower()
-        if LATIN.fullmatch(plain):
-            if not plain.isascii():
-                plain = plain.encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [token.id for token in self.merge(plain)]).tobytes()
-            if tail:
-                ids += self[tail]
+        text = word.decode()
+        plain = LATIN.fullmatch(text.lower())
+        if not plain:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif plain[1] != text:
+            ids = self[plain[1].encode()]
+            if plain[2]:
+                ids += self[plain[2].encode()]
         else:
-            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            if not text.isascii():
+                text = word.decode("latin-1").translate(self.letters)
+            ids = array("I", [token.id for token in self.merge(text)]).tobytes()
         self[word] = ids
         return ids
 

@@ -43,8 +43,9 @@ def test_escape_is_reversible_and_hides_control_strings(text):
     assert chat.CONTROL not in chat.escape(text)
 
 
-@given(st.text(alphabet=" \n\tabAÉéİΣ\u0301ßŉǅ<|endoftext>12'.,日", max_size=60))
+@given(st.text(alphabet=" \n\tabAÉéİΣ\u0301ßŉǅ<|endoftext>12'.,$&*-_`日", max_size=60))
 @settings(deadline=None)
+@example("Price$$$ naïve***, end.&&& rock-'n'-roll it`s x'' ***'t Été.")
 @example("The lamps, naïve… A.B,c it's Don't. <|endoftext|>, <|ENDOFTEXT|>. ..,, x.. 1. É, ǅ")
 def test_word_encoder_equals_the_whole_text(text):
     encoder = WordEncoder(tokenizer_path(Q.WORD_TOKENIZER))
