@@ -1,8 +1,7 @@
 """Relay-message parsing and validation as a streaming job.
 
-Each micro-batch keeps the earliest copy of every message id in it, drops
-ids already handled by earlier batches (read from the ``seen`` table), and
-writes entries, quarantine and the newly seen ids, all per batch id.
+The stream keeps the first copy read of every message id; the ids live in its state store, so a micro-batch
+reads its own messages only.  Each batch writes its entries and its quarantine.
 """
 
 from __future__ import annotations
@@ -10,28 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagwave.operators.messages import board_entries, dedupe_board_messages, parse_messages
+from tagwave.operators.messages import board_entries, parse_messages
 from tagwave.sources.tables import BOARD_MESSAGES, read_stream
-from tagwave.streaming.boards import _write, earlier_batches
+from tagwave.streaming.boards import _write
 
 
 def publish_messages(sink: str):
-    """``foreachBatch`` handler writing ``entries``, ``quarantine`` and ``seen`` under ``sink``."""
+    """``foreachBatch`` handler writing ``entries`` and ``quarantine`` under ``sink``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        deduped = dedupe_board_messages(batch).drop("copies")
-        seen = earlier_batches(spark, sink, "seen", batch_id)
-        if seen is not None:
-            deduped = deduped.join(seen, "msg_id", "left_anti")
-        deduped = deduped.persist()
+        batch.persist()
         try:
-            boards, quarantine = parse_messages(deduped)
+            boards, quarantine = parse_messages(batch)
             _write(board_entries(boards), sink, "entries", batch_id)
             _write(quarantine, sink, "quarantine", batch_id)
-            _write(deduped.select("msg_id"), sink, "seen", batch_id)
         finally:
-            deduped.unpersist()
+            batch.unpersist()
 
     return handle
 
@@ -45,7 +38,7 @@ def stream_message_ingest(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Parse and validate the growing relay log, one copy per message id across restarts."""
-    messages = read_stream(spark, source, BOARD_MESSAGES, max_files)
+    messages = read_stream(spark, source, BOARD_MESSAGES, max_files).dropDuplicates(["msg_id"])
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish_messages(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()

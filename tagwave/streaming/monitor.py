@@ -1,95 +1,90 @@
 """The idle-feed watch as a streaming job.
 
-Per-feed window counts close in append mode; each micro-batch turns its
-closed windows into ticks (filling ticks with no rows at all since the
-feed's last written tick), continues every feed's idle counter from the
-state table of earlier batches, and writes ticks, alerts and the new state.
+Per-feed window counts close in append mode.  Beside them each micro-batch sees when its new rows arrived, so it
+knows which feeds go on: a tick without rows is written as soon as the watermark passes it, if its feed has a
+later row.  Every batch continues each feed's idle counter from the state that the batch before it wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagwave.functions.time import HOUR_US, duration_us, expand_ticks, interval, micros
+from tagwave.functions.time import HOUR_US, duration_us, expand_ticks, first_window_end_us, interval, last_window_end_us, micros
 from tagwave.operators.monitor import idle_alerts, idle_state_after
-from tagwave.streaming.boards import _write, earlier_batches, stream_posts, window_tag_counts
+from tagwave.streaming.boards import _write, heartbeat_posts, previous_batch, stream_posts, window_tag_counts
 
+#: Per feed: first and latest row, last tick written, idle counter and alerts raised so far.
+STATE = "feed string, first_us long, latest_us long, last_us long, n int, alerts long"
 
-def _latest_state(state: DataFrame | None) -> DataFrame | None:
-    if state is None:
-        return None
-    newest = Window.partitionBy("feed").orderBy(F.col("last_us").desc())
-    return state.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r")
 
+def publish_idle_alerts(sink: str, k: int, size_us: int, slide_us: int, lateness_us: int, limit: int, chunk_us: int = HOUR_US):
+    """``foreachBatch`` handler writing ``ticks``, ``alerts`` and ``state`` under ``sink``.
 
-def publish_idle_alerts(sink: str, k: int, slide_us: int, limit: int, chunk_us: int = HOUR_US):
-    """``foreachBatch`` handler writing ``ticks``, ``alerts`` and ``state`` under ``sink``."""
+    A batch holds closed window counts ``(feed, window_end, tag)`` and new rows ``(feed, row_us)``.  A feed's
+    ticks run from its first row's first window to its latest row's last one.  Rows without a feed move the
+    watermark only.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
+        seen = batch.groupBy("feed", "window_end").agg(
+            F.count("tag").alias("_tags"), F.min("row_us").alias("first_us"), F.max("row_us").alias("latest_us")
+        ).persist()
+        before = previous_batch(spark, sink, "state", batch_id, STATE)
+        rows = seen.where("window_end is null").select(
+            "feed", "first_us", "latest_us", F.lit(None).cast("long").alias("last_us"), F.lit(0).alias("n"),
+            F.lit(0).cast("long").alias("alerts"),
+        )
+        feeds = before.unionByName(rows).groupBy("feed").agg(
+            F.min("first_us").alias("first_us"), *[F.max(c).alias(c) for c in ("latest_us", "last_us", "n", "alerts")]
+        ).persist()
+        kept = [seen, feeds]
         try:
-            sizes = batch.groupBy("feed", "window_end").agg(
-                F.least(F.count("tag"), F.lit(k)).cast("long").alias("n_entries")
-            )
-            spans = sizes.groupBy("feed").agg(
-                F.min(micros("window_end")).alias("_lo"), F.max(micros("window_end")).alias("_hi")
-            )
-            if spans.isEmpty():
+            latest = before.agg(F.max("latest_us")).first()[0]
+            if latest is None:
+                _write(feeds, sink, "state", batch_id)
                 return
-            state = _latest_state(earlier_batches(spark, sink, "state", batch_id))
-            if state is not None:
-                spans = spans.join(state.select("feed", "last_us"), "feed", "left")
-                first = F.coalesce(F.col("last_us") + F.lit(slide_us), F.col("_lo"))
-            else:
-                first = F.col("_lo")
-            bounds = spans.select("feed", first.alias("_first"), F.col("_hi").alias("_last"))
-            ticks = (
-                expand_ticks(bounds, "_first", "_last", slide_us)
-                .join(sizes, ["feed", "window_end"], "left")
+            closed = latest // 1000 * 1000 - lateness_us
+            bounds = feeds.where("feed is not null").select(
+                "feed",
+                F.coalesce(F.col("last_us") + slide_us, first_window_end_us(F.col("first_us"), slide_us)).alias("_first"),
+                F.least(
+                    F.lit(closed // slide_us * slide_us), last_window_end_us(F.col("latest_us"), size_us, slide_us)
+                ).alias("_last"),
+            ).where("_first <= _last")
+            sizes = seen.where("window_end is not null").select("feed", "window_end", F.least("_tags", F.lit(k)).alias("_n"))
+            ticks = expand_ticks(bounds, "_first", "_last", slide_us).join(sizes, ["feed", "window_end"], "left").select(
+                "feed",
+                "window_end",
+                F.coalesce("_n", F.lit(0)).cast("long").alias("n_entries"),
+                (F.coalesce("_n", F.lit(0)) == 0).alias("is_empty"),
+            ).persist()
+            start = feeds.select("feed", "n")
+            raised = idle_alerts(ticks, ["feed"], ["window_end"], "is_empty", limit, chunk_us, start=start)
+            alerts = raised.join(feeds.select("feed", "alerts"), "feed").select(
+                "feed", (F.col("alert_no") + F.col("alerts")).alias("alert_no"), "window_end"
+            ).persist()
+            kept += [ticks, alerts]
+            after = idle_state_after(ticks, ["feed"], ["window_end"], "is_empty", limit, chunk_us, start=start)
+            state = (
+                feeds.join(after.withColumnRenamed("n", "_n"), "feed", "left")
+                .join(alerts.groupBy("feed").agg(F.max("alert_no").alias("_alerts")), "feed", "left")
+                .join(bounds.select("feed", "_last"), "feed", "left")
                 .select(
-                    "feed",
-                    "window_end",
-                    F.coalesce("n_entries", F.lit(0)).cast("long").alias("n_entries"),
-                    (F.coalesce("n_entries", F.lit(0)) == 0).alias("is_empty"),
+                    "feed", "first_us", "latest_us", F.coalesce("_last", "last_us").alias("last_us"),
+                    F.coalesce("_n", "n").alias("n"), F.coalesce("_alerts", "alerts").alias("alerts"),
                 )
-                .persist()
             )
-            start = state.select("feed", "n") if state is not None else None
-            alerts = idle_alerts(ticks, ["feed"], ["window_end"], "is_empty", limit, chunk_us, start=start)
-            offset = state.select("feed", F.col("alerts").alias("_done")) if state is not None else None
-            if offset is not None:
-                alerts = alerts.join(offset, "feed", "left").withColumn(
-                    "alert_no", F.col("alert_no") + F.coalesce("_done", F.lit(0))
-                )
-            alerts = alerts.select("feed", F.col("alert_no").cast("long"), "window_end").persist()
-            counted = alerts.groupBy("feed").agg(F.count(F.lit(1)).alias("_new"))
-            after = idle_state_after(ticks, ["feed"], ["window_end"], "is_empty", limit, chunk_us, start=start)
-            new_state = after.join(bounds.select("feed", F.col("_last").alias("last_us")), "feed").join(
-                counted, "feed", "left"
-            )
-            if offset is not None:
-                new_state = new_state.join(offset, "feed", "left")
-            else:
-                new_state = new_state.withColumn("_done", F.lit(0))
-            new_state = new_state.select(
-                "feed",
-                "n",
-                "last_us",
-                (F.coalesce("_done", F.lit(0)) + F.coalesce("_new", F.lit(0))).cast("long").alias("alerts"),
-            )
-            if state is not None:
-                untouched = state.join(new_state.select("feed"), "feed", "left_anti")
-                new_state = new_state.unionByName(untouched.select(*new_state.columns))
             _write(ticks, sink, "ticks", batch_id)
             _write(alerts, sink, "alerts", batch_id)
-            _write(new_state, sink, "state", batch_id)
-            ticks.unpersist()
-            alerts.unpersist()
+            _write(state, sink, "state", batch_id)
         finally:
-            batch.unpersist()
+            for frame in kept:
+                frame.unpersist()
 
     return handle
 
@@ -106,12 +101,22 @@ def stream_idle_alerts(
     limit: int = 3,
     available_now: bool = True,
     max_files: int | None = None,
+    heartbeat_feeds: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Watch every feed's ticks on the post stream and raise idle alerts, each once."""
-    posts = stream_posts(spark, source, "arrival", keep=("feed",), max_files=max_files)
+    """Watch every feed's ticks on the post stream and raise idle alerts, each once.
+
+    With ``heartbeat_feeds`` the watch runs on the processing clock and these feeds get a tagless row every
+    ``slide``, so that one that has gone silent still raises alerts.
+    """
+    posts = stream_posts(spark, source, "processing" if heartbeat_feeds else "arrival", ("feed",), max_files)
+    if heartbeat_feeds:
+        beats = heartbeat_posts(spark, slide).withColumn("feed", F.explode(F.array(*map(F.lit, heartbeat_feeds))))
+        posts = posts.unionByName(beats)
     counts = window_tag_counts(posts, size, slide, lateness, ("feed",), with_marker=True)
-    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        publish_idle_alerts(sink, k, duration_us(slide), limit)
+    rows = posts.select("feed", micros("ts").alias("row_us"))
+    both = counts.select("feed", "window_end", "tag").unionByName(rows, allowMissingColumns=True)
+    writer = both.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
+        publish_idle_alerts(sink, k, duration_us(size), duration_us(slide), duration_us(lateness), limit)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval(slide))
     return writer.start()

@@ -14,6 +14,7 @@ from tagwave.plans import batch as BJ
 from tagwave.plans import standard
 from tagwave.streaming import boards as SB
 from tagwave.streaming import messages as SMSG
+from tagwave.streaming import monitor as SM
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,49 @@ def test_stream_message_ingest_equals_batch(spark, small, scratch):
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
 
 
+def feed_in(frame, scratch, name):
+    """Add the rows of ``frame`` to the stream source below ``scratch`` as new files."""
+    part, source = os.path.join(scratch, name), os.path.join(scratch, "in")
+    frame.write.parquet(part)
+    os.makedirs(source, exist_ok=True)
+    for f in os.listdir(part):
+        if f.endswith(".parquet"):
+            shutil.copy(os.path.join(part, f), os.path.join(source, f"{name}-{f}"))
+    return source
+
+
+def test_stream_idle_alerts_equal_batch_over_final_ticks_across_restarts(spark, small, scratch):
+    posts = standard.feed_posts(spark, small)
+    third, half = posts.agg(F.expr("percentile_approx(unix_micros(ingested_at), array(0.3, 0.5))")).first()[0]
+    us, sink, ckpt = F.unix_micros("ingested_at"), os.path.join(scratch, "idle"), os.path.join(scratch, "ckpt")
+    for i, rows in enumerate([us < third, (us >= third) & (us < half), us >= half]):
+        source = feed_in(posts.where(rows), scratch, f"part{i}")
+        SM.stream_idle_alerts(spark, source, sink, ckpt).awaitTermination()
+    cut = F.col("window_end") <= F.lit(cut_off(spark, small))
+    for table, expected in [("ticks", standard.tick_status(spark, small)), ("alerts", standard.idle_alerts(spark, small))]:
+        expected = expected.where(cut)
+        got = SB.read_board_table(spark, sink, table).select(expected.columns)
+        assert got.count() == expected.count() > 0
+        assert got.exceptAll(expected).count() == 0
+
+
+def test_heartbeats_raise_alerts_for_a_silent_feed(spark, small, scratch):
+    source = feed_in(standard.feed_posts(spark, small).limit(0), scratch, "none")
+    sink = os.path.join(scratch, "idle")
+    query = SM.stream_idle_alerts(
+        spark, source, sink, os.path.join(scratch, "ckpt"), "2 seconds", "1 second", lateness="1 second",
+        available_now=False, heartbeat_feeds=["quiet"],
+    )
+    try:
+        for _ in range(60):
+            assert not query.awaitTermination(1)
+            if SB.written_batches(spark, sink, "alerts") and SB.read_board_table(spark, sink, "alerts").count():
+                break
+    finally:
+        query.stop()
+    assert {r.feed for r in SB.read_board_table(spark, sink, "alerts").collect()} == {"quiet"}
+
+
 def test_batch_recompute_replaces_only_its_range_and_reruns_identically(spark, small, scratch):
     source = os.path.join(small, "feed_posts.parquet")
     BJ.batch_trend_boards(spark, source, scratch)
