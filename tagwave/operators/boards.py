@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagwave.functions.time import expand_ticks, micros
+from tagwave.functions.time import HOUR_US, expand_ticks, first_window_end_us, last_window_end_us, micros
+from tagwave.operators.ranking import rank_boards
 
 SCOPED = ("scope", "lang")
 
@@ -122,14 +123,18 @@ def pad_boards(
     )
 
 
-def _board_index(boards: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct boards per key with the next existing board's tick."""
-    order = Window.partitionBy(*keys).orderBy("window_end")
-    return (
-        boards.select(*keys, "window_end")
-        .distinct()
-        .withColumn("_next", F.lead("window_end").over(order))
-    )
+def _beside(boards: DataFrame, keys: Sequence[str], column: str, out: str, after: bool, bucket_us: int = HOUR_US) -> DataFrame:
+    """Add ``out``: ``column`` of the key's next board by tick if ``after``, else of the one before it.
+
+    Boards are ordered within time buckets; then only the edge of each bucket is passed on to its
+    neighbour, so a key's whole history is never ordered in one task.
+    """
+    shift, edge = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+    cut = boards.withColumn("_bucket", F.floor(micros("window_end") / F.lit(bucket_us)))
+    inside = cut.withColumn(out, shift(column).over(Window.partitionBy(*keys, "_bucket").orderBy("window_end")))
+    edges = cut.groupBy(*keys, "_bucket").agg(edge(column, "window_end").alias("_edge"))
+    across = edges.withColumn("_edge", shift("_edge").over(Window.partitionBy(*keys).orderBy("_bucket")))
+    return join_on(inside, across, [*keys, "_bucket"]).withColumn(out, F.coalesce(out, "_edge")).drop("_bucket", "_edge")
 
 
 def board_changes(boards: DataFrame, keys: Sequence[str] = SCOPED) -> DataFrame:
@@ -138,15 +143,15 @@ def board_changes(boards: DataFrame, keys: Sequence[str] = SCOPED) -> DataFrame:
     ``change`` is ``'enter'`` (current only), ``'update'`` (both) or
     ``'exit'`` (previous only); ``window_end`` is the current board's.  The
     first board of a key has only entries and the last board's tags do not
-    exit.  Boards are nested into arrays of at most k entries, the previous
-    board is taken with ``lag`` over the key's boards in tick order, and the
-    two small arrays are compared in place: one pass, no join.
+    exit.  Boards are nested into arrays of at most k entries, and each is
+    compared in place with the one before it (see ``_beside``).
     """
     nested = boards.groupBy("window_end", *keys).agg(
         F.collect_list(F.struct("tag", "rnk", "cnt")).alias("_cur")
     )
-    order = Window.partitionBy(*keys).orderBy("window_end")
-    paired = nested.withColumn("_prev", F.coalesce(F.lag("_cur").over(order), F.array().cast(nested.schema["_cur"].dataType)))
+    paired = _beside(nested, keys, "_cur", "_prev", after=False).withColumn(
+        "_prev", F.coalesce("_prev", F.array().cast(nested.schema["_cur"].dataType))
+    )
 
     def match(entries: str, other: str):
         return lambda e: F.struct(
@@ -230,8 +235,7 @@ def latest_boards(
     boards and ticks, and no key's history is gathered in one place.
     """
     nested = nest_boards(lang_boards, keys)
-    index = _board_index(lang_boards, keys)
-    covered = join_on(nested, index, [*keys, "window_end"]).select(
+    covered = _beside(nested, keys, "window_end", "_next", after=True).select(
         *keys,
         "topTags",
         F.col("window_end").alias("as_of"),
@@ -253,12 +257,21 @@ def latest_boards(
     )
 
 
-def current_boards(lang_boards: DataFrame, keys: Sequence[str] = ("lang",)) -> DataFrame:
-    """Each key's board with the greatest tick, given as ``as_of``."""
-    newest = lang_boards.groupBy(*keys).agg(F.max("window_end").alias("window_end"))
-    return join_on(lang_boards, newest, [*keys, "window_end"]).select(
-        *keys, "rnk", F.col("window_end").alias("as_of"), "tag", "cnt"
-    )
+def current_boards(tags: DataFrame, size_us: int, slide_us: int, k: int = 10, until_us: int | None = None) -> DataFrame:
+    """``(lang, rnk, as_of, tag, cnt)``: each language's newest board, at or before ``until_us`` if given.
+
+    ``tags`` holds tag occurrences ``(ts, lang, tag)``.  The last one of a language gives its newest tick
+    ``as_of``; only the occurrences of that window are counted.
+    """
+    us = micros("ts")
+    end = last_window_end_us(F.max(us), size_us, slide_us)
+    if until_us is not None:
+        tags = tags.where(first_window_end_us(us, slide_us) <= until_us)
+        end = F.least(end, F.lit(until_us // slide_us * slide_us))
+    newest = tags.groupBy("lang").agg(end.alias("_end"))
+    shown = join_on(tags, newest, ["lang"]).where((us < F.col("_end")) & (us >= F.col("_end") - size_us))
+    counts = shown.groupBy("lang", F.timestamp_micros("_end").alias("as_of"), "tag").agg(F.count(F.lit(1)).alias("cnt"))
+    return rank_boards(counts, ["lang", "as_of"], k).select("lang", "rnk", "as_of", "tag", "cnt")
 
 
 def board_streaks(lang_boards: DataFrame, slide_us: int, keys: Sequence[str] = ("lang",)) -> DataFrame:

@@ -84,6 +84,12 @@ def whole_json(text: Column) -> Column:
     return F.when((F.size(inside) == 1) & as_field.isNotNull(), F.try_parse_json(text))
 
 
+def with_json(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``_v``, the payload as a variant.  Of a field that an object repeats the last one counts."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    return messages.withColumn("_v", whole_json(F.col("payload")))
+
+
 def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate messages and split them into boards and a quarantine.
 
@@ -93,7 +99,6 @@ def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``quarantine`` has ``msg_id, feed, channel, sent_at, received_at,
     payload, reason`` for every invalid message.
     """
-    v = whole_json(F.col("payload"))
     arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     by_lang_ok = F.forall("_arr", _valid_board)
     reason = (
@@ -104,7 +109,7 @@ def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when((F.col("channel") == "global") & ~F.forall("_arr", _valid_entry), "invalid entry")
         .when((F.col("channel") == "by_lang") & ~by_lang_ok, "invalid board")
     )
-    checked = messages.withColumn("_v", v).withColumn("_arr", arr).withColumn("reason", reason)
+    checked = with_json(messages).withColumn("_arr", arr).withColumn("reason", reason)
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "msg_id", "feed", "channel", "sent_at", "received_at", "payload", "reason"
     )

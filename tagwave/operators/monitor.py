@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagwave.functions.time import DAY_US, expand_ticks, first_window_end_us, last_window_end_us, micros
 from tagwave.operators.counts import window_counts
-from tagwave.operators.messages import whole_json
+from tagwave.operators.messages import with_json
 
 
 def _step(n: Column, empty: Column, limit: int) -> Column:
@@ -170,9 +170,9 @@ def relay_idle_watchdog(messages: DataFrame, limit: int = 3, chunk_us: int = DAY
     Messages with a null payload or one that is not a JSON array are
     skipped; every other row counts, repeated ``msg_id`` included.
     """
-    arr = F.try_variant_get(whole_json(F.col("payload")), "$", "array<variant>")
+    arr = F.try_variant_get("_v", "$", "array<variant>")
     usable = (
-        messages.where(F.col("channel") == "global")
+        with_json(messages.where(F.col("channel") == "global"))
         .select("feed", "msg_id", "received_at", arr.alias("_arr"))
         .where(F.col("_arr").isNotNull())
         .select("feed", "received_at", "msg_id", (F.size("_arr") == 0).alias("is_empty"))

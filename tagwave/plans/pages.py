@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwave.operators.boards import board_changes, featured_boards, full_boards, join_on
+from tagwave.operators.boards import board_changes, featured_boards, full_boards
 
 
 def table_page_boards(
-    global_boards: DataFrame,
-    lang_boards: DataFrame,
+    global_board: DataFrame,
+    current: DataFrame,
     panels: DataFrame,
     at: F.Column,
     k: int = 10,
@@ -24,18 +24,14 @@ def table_page_boards(
     """``(panel, slot, name, tag, cnt, as_of)``: k slots per shown panel at tick ``at``.
 
     ``panels`` holds ``(panel, name)`` for the language panels.  The global
-    panel shows the board of tick ``at`` (blank if none) with ``as_of = at``;
-    a language panel shows its board of the latest tick at or before ``at``,
-    ``as_of`` null when it never had one.
+    panel shows ``global_board``, that of tick ``at`` (blank if none), with
+    ``as_of = at``; a language panel shows its board in ``current``, that of
+    its latest tick by then, ``as_of`` null when it never had one.
     """
-    glob = global_boards.where(F.col("window_end") == at).select(
+    glob = global_board.select(
         F.lit("global").alias("panel"), "rnk", "tag", "cnt", F.lit(None).cast("timestamp").alias("as_of")
     )
-    before = lang_boards.where(F.col("window_end") <= at)
-    newest = before.groupBy("lang").agg(F.max("window_end").alias("window_end"))
-    held = join_on(before, newest, ["lang", "window_end"]).select(
-        F.col("lang").alias("panel"), "rnk", "tag", "cnt", F.col("window_end").alias("as_of")
-    )
+    held = current.select(F.col("lang").alias("panel"), "rnk", "tag", "cnt", "as_of")
     slots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k).cast("long")))
     grid = panels.select("panel", "name").unionByName(
         panels.sparkSession.range(1).select(F.lit("global").alias("panel"), F.lit(None).cast("string").alias("name"))

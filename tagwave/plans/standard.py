@@ -107,6 +107,13 @@ def scalar_bounds(frame: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` as a table of its own below the shared folder, a new one each run, and read it back."""
+    path = f"{new_work_dir(frame.sparkSession, name)}/{name}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def ticks(spark: SparkSession, root: str, size=SIZE, slide=SLIDE) -> DataFrame:
     """Every tick from the first to the last window holding any post, tagless or not."""
     return expand_ticks(window_bounds(posts(spark, root), size, slide), "_first", "_last", duration_us(slide))
@@ -267,8 +274,7 @@ def board_totals(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) ->
 def latest_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, start=None, end=None) -> DataFrame:
     """Each language's most recent board held at every tick."""
     boards = lang_boards(spark, root, size, slide, k)
-    bounds = boards.agg(F.min(micros("window_end")), F.max(micros("window_end")))
-    first_us, last_us = scalar_bounds(bounds)
+    first_us, last_us = scalar_bounds(window_bounds(tags(spark, root, ("ts",)), size, slide))
     if start is not None:
         first_us = instant_us(start)
     if end is not None:
@@ -278,7 +284,7 @@ def latest_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, s
 
 def current_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Each language's newest board over the whole input."""
-    return B.current_boards(lang_boards(spark, root, size, slide, k))
+    return B.current_boards(tags(spark, root), duration_us(size), duration_us(slide), k)
 
 
 def board_streaks(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
@@ -314,7 +320,7 @@ def load_posts(spark: SparkSession, root: str, time: str = "arrival") -> DataFra
 
 def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
     """One row per post id, its first delivery, with the number of deliveries."""
-    return Q.dedupe_posts(feed_posts(spark, root))
+    return stored(Q.dedupe_posts(feed_posts(spark, root)), "posts")
 
 
 def feed_quality_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -354,12 +360,12 @@ def dedupe_board_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def relay_message_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Entries of every valid logged message, one row per board entry."""
-    return M.relay_message_ingest(board_messages(spark, root))[0]
+    return stored(M.relay_message_ingest(board_messages(spark, root))[0], "relay_entries")
 
 
 def relay_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Logged messages that fail validation, with the reason."""
-    return M.relay_message_ingest(board_messages(spark, root))[1]
+    return stored(M.relay_message_ingest(board_messages(spark, root))[1], "relay_quarantine")
 
 
 def parsed_boards(spark: SparkSession, root: str) -> DataFrame:
@@ -389,7 +395,7 @@ def message_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def relay_idle_watchdog(spark: SparkSession, root: str, limit: int = 3) -> DataFrame:
     """Where the relay's idle rule would have stopped each feed's job."""
-    return MON.relay_idle_watchdog(board_messages(spark, root), limit)
+    return stored(MON.relay_idle_watchdog(board_messages(spark, root), limit), "relay_alerts")
 
 
 # ----------------------------------------------------------------------------
@@ -432,16 +438,15 @@ def hold_series(spark: SparkSession, root: str, step="1 second", start=None, end
 
 def table_page_boards(spark: SparkSession, root: str, at=None, size=SIZE, slide=SLIDE) -> DataFrame:
     """The table page at tick ``at`` (default: the last tick holding any post)."""
-    frame = posts(spark, root)
     if at is None:
-        at_us = scalar_bounds(window_bounds(frame, size, slide).select("_last", "_last"))[0]
+        at_us = scalar_bounds(window_bounds(posts(spark, root), size, slide).select("_last", "_last"))[0]
     else:
         at_us = instant_us(at)
     at_col = F.timestamp_micros(F.lit(at_us))
-    before = frame.where(F.col("ts") < at_col)
-    counts = C.language_tag_counts(TK.tag_occurrences(before), size, slide)
-    glob = R.top_tags(C.global_from_language_counts(counts), 10)
-    by_lang = R.top_tags_by_language(counts, 10)
+    found, since = tags(spark, root), F.timestamp_micros(F.lit(at_us - duration_us(size)))
+    shown_now = found.where((F.col("ts") >= since) & (F.col("ts") < at_col))
+    glob = R.top_tags(shown_now.groupBy(at_col.alias("window_end"), "tag").agg(F.count(F.lit(1)).alias("cnt")), 10)
+    by_lang = B.current_boards(found, duration_us(size), duration_us(slide), 10, at_us)
     excluded = lang_list(spark, root, "excluded")
     shown = catalog(spark, root).join(excluded.select("lang"), "lang", "left_anti")
     return PG.table_page_boards(glob, by_lang, shown.select(F.col("lang").alias("panel"), "name"), at_col, 10)
@@ -543,14 +548,14 @@ def event_time_stream_boards(spark: SparkSession, root: str, size=SIZE, slide=SL
     return boards.where(F.col("scope") == "lang").select("window_end", "lang", "rnk", "tag", "cnt")
 
 
-def arrival_clock_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
-    """Boards on the processing clock: each row stamped with the instant the engine reads it.
+def arrival_clock_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, max_files: int | None = None) -> DataFrame:
+    """Boards on the processing clock: a stream stamps each post with the time of the micro-batch that reads it.
 
-    Replaying stored posts at once puts them all in the windows around the
-    read instant, as the live job would if they all arrived together.  The
-    streaming form is ``live_trend_boards(..., time='processing')``.
+    Posts already there are read at once, or ``max_files`` files at a time.
     """
-    stamped = feed_posts(spark, root).select("post_id", F.current_timestamp().alias("ts"), "lang", "text")
+    work = new_work_dir(spark, "arrivals")
+    _run(SB.stamp_arrivals(spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", max_files))
+    stamped = spark.read.schema("post_id long, ts timestamp, lang string, text string").parquet(f"{work}/out")
     counts = C.language_tag_counts(TK.tag_occurrences(stamped), size, slide)
     return R.scoped_boards(counts, k).select("window_end", "scope", "lang", "tag", "cnt", "rnk")
 
@@ -593,7 +598,7 @@ def language_training_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def guess_post_language(spark: SparkSession, root: str) -> DataFrame:
     """A production language and confidence for posts whose language is missing, 'und' or unknown."""
-    weights, langs = LID.train(language_training_posts(spark, root))
+    weights, langs = (stored(x, "language_model") for x in LID.train(language_training_posts(spark, root)))
     known = catalog(spark, root).select("lang")
     posts_once = Q.dedupe_posts(feed_posts(spark, root))
     unknown = posts_once.join(known, "lang", "left_anti")

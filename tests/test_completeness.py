@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tagwave.operators import graph as G
-from tagwave.operators.messages import whole_json
+from tagwave.operators.boards import board_changes
+from tagwave.operators.messages import parse_messages, whole_json
 from tagwave.plans import batch as BJ
 from tagwave.plans import standard
 
@@ -34,6 +35,32 @@ def test_text_behind_a_json_value_makes_it_malformed(spark):
     assert {r.t for r in rows.where("ok").collect()} == set(good)
 
 
+def test_a_repeated_extra_field_is_ignored(spark):
+    payload = '[{"tag": "#a", "count": 2, "x": 1, "x": 2}]'
+    row = (1, "f", "global", datetime(2026, 1, 1), datetime(2026, 1, 1), payload)
+    log = spark.createDataFrame([row], "msg_id long, feed string, channel string, sent_at timestamp, received_at timestamp, payload string")
+    boards, quarantine = parse_messages(log)
+    assert (boards.count(), quarantine.count()) == (1, 0)
+
+
+def test_boards_meet_their_neighbours_across_hours(spark):
+    days = [(None, 1, "#a"), (None, 3, "#a"), (None, 4, "#b"), ("en", 1, "#c"), ("en", 2, "#c")]
+    rows = [(datetime(2026, 1, d), lang, tag, 1, 5) for lang, d, tag in days]
+    boards = spark.createDataFrame(rows, "window_end timestamp, lang string, tag string, rnk long, cnt long")
+    got = {(r.lang, r.window_end.day, r.tag, r.change) for r in board_changes(boards, ("lang",)).collect()}
+    assert got == {
+        (None, 1, "#a", "enter"), (None, 3, "#a", "update"), (None, 4, "#b", "enter"), (None, 4, "#a", "exit"),
+        ("en", 1, "#c", "enter"), ("en", 2, "#c", "update"),
+    }
+
+
+def test_posts_read_in_separate_batches_land_in_separate_windows(spark, data_root, scratch):
+    posts = standard.feed_posts(spark, os.path.join(data_root, "sf0.001"))
+    posts.repartition(2).write.parquet(os.path.join(scratch, "feed_posts.parquet"))
+    boards = standard.arrival_clock_boards(spark, scratch, "1 millisecond", "1 millisecond", max_files=1)
+    assert boards.select("window_end").distinct().count() == 2
+
+
 def test_both_boards_come_from_one_scan(spark, data_root):
     boards = standard.scoped_boards(spark, os.path.join(data_root, "sf0.001"))
     plan = boards._jdf.queryExecution().executedPlan().toString()

@@ -68,15 +68,6 @@ def test_live_boards_equal_batch_boards(spark, small, scratch):
     assert sent.count() == ticks.count()
 
 
-def test_stream_message_ingest_equals_batch(spark, small, scratch):
-    sink, ckpt = os.path.join(scratch, "msgs"), os.path.join(scratch, "ckpt")
-    SMSG.stream_message_ingest(spark, os.path.join(small, "board_messages.parquet"), sink, ckpt).awaitTermination()
-    got = SB.read_board_table(spark, sink, "entries")
-    expected = standard.relay_message_ingest(spark, small)
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected.select(*got.columns)).count() == 0
-
-
 def feed_in(frame, scratch, name):
     """Add the rows of ``frame`` to the stream source below ``scratch`` as new files."""
     part, source = os.path.join(scratch, name), os.path.join(scratch, "in")
@@ -88,6 +79,20 @@ def feed_in(frame, scratch, name):
     return source
 
 
+def test_stream_message_ingest_equals_batch_and_ignores_later_copies(spark, small, scratch):
+    sink, ckpt, log = os.path.join(scratch, "msgs"), os.path.join(scratch, "ckpt"), standard.board_messages(spark, small)
+    half = F.col("msg_id") % 2 == 0
+    again = log.withColumn("received_at", F.expr("received_at - interval 1 day")).withColumn("payload", F.lit("[]"))
+    for name, rows in [("new", log.where(half)), ("rest", again.where(half).unionByName(log.where(~half)))]:
+        SMSG.stream_message_ingest(spark, feed_in(rows, scratch, name), sink, ckpt).awaitTermination()
+    for table, expected in [
+        ("entries", standard.relay_message_ingest(spark, small)), ("quarantine", standard.relay_message_quarantine(spark, small))
+    ]:
+        got = SB.read_board_table(spark, sink, table).select(expected.columns)
+        assert got.count() == expected.count()
+        assert got.exceptAll(expected).count() == 0
+
+
 def test_stream_idle_alerts_equal_batch_over_final_ticks_across_restarts(spark, small, scratch):
     posts = standard.feed_posts(spark, small)
     third, half = posts.agg(F.expr("percentile_approx(unix_micros(ingested_at), array(0.3, 0.5))")).first()[0]
