@@ -258,7 +258,7 @@ def pad_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, star
 
 def board_changes(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Tags entering, staying on and leaving each board against the previous board of its scope."""
-    return B.board_changes(scoped_boards(spark, root, size, slide, k), ("scope", "lang"))
+    return B.board_changes(stored(scoped_boards(spark, root, size, slide, k), "boards"), ("scope", "lang"))
 
 
 def scale_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, floor: int = 5) -> DataFrame:
@@ -273,7 +273,7 @@ def board_totals(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) ->
 
 def latest_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, start=None, end=None) -> DataFrame:
     """Each language's most recent board held at every tick."""
-    boards = lang_boards(spark, root, size, slide, k)
+    boards = stored(lang_boards(spark, root, size, slide, k), "boards")
     first_us, last_us = scalar_bounds(window_bounds(tags(spark, root, ("ts",)), size, slide))
     if start is not None:
         first_us = instant_us(start)
@@ -454,9 +454,9 @@ def table_page_boards(spark: SparkSession, root: str, at=None, size=SIZE, slide=
 
 def chart_page_panels(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, floor: int = 5) -> DataFrame:
     """Chart series: full global and featured-language boards with changes and bar scale."""
-    counts = language_counts(spark, root, size, slide)
-    glob = R.top_tags(C.global_from_language_counts(counts), 10)
-    by_lang = R.top_tags_by_language(counts, 10)
+    boards = stored(scoped_boards(spark, root, size, slide, 10), "boards")
+    glob = boards.where("scope = 'global'").select("window_end", "rnk", "tag", "cnt")
+    by_lang = boards.where("scope = 'lang'").select("window_end", "lang", "rnk", "tag", "cnt")
     return PG.chart_page_panels(glob, by_lang, lang_list(spark, root, "featured"), 10, floor)
 
 
