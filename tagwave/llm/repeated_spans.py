@@ -24,6 +24,18 @@ from tagwave.session import new_work_dir
 GRAM = 8
 
 
+def _twice(counts: np.ndarray, edges: np.ndarray, length: int) -> np.ndarray:
+    """Whether each piece may hold an edge twice; ``edges`` are those of all pieces in order."""
+    places = length - GRAM + 1
+    # A piece longer than any one place of its hash allows holds that hash twice.
+    found, ends = counts > places, np.cumsum(counts)
+    for step in range(1, places):
+        at = np.flatnonzero(edges[step:] == edges[:-step])
+        piece = np.searchsorted(ends, at, side="right")
+        found[piece[at + step < ends[piece]]] = True
+    return found
+
+
 def _pieces(documents: DataFrame, length: int) -> DataFrame:
     """The hash of each piece of the texts in ``documents`` (doc_id, text), or, with a third column _prints, the
     whole pieces that have one of these hashes; the texts are packed then."""
@@ -38,8 +50,8 @@ def _pieces(documents: DataFrame, length: int) -> DataFrame:
                 at, counts, prints, edges = W.winnowed(W.hashes(data, starts, ends), rows, length, GRAM)
                 ids = batch.column(0).take(pa.array(first + rows[at]))
                 if not chosen:
-                    # A run longer than any one place of its hash allows holds that hash twice.
-                    twice = pa.array(np.repeat(np.arange(len(at)), 1 + (counts > length - GRAM + 1)))
+                    # Given out twice, a hash counts as one that occurs again.
+                    twice = pa.array(np.repeat(np.arange(len(at)), 1 + _twice(counts, edges, length)))
                     yield pa.RecordBatch.from_arrays([ids.take(twice), pa.array(W.signed(prints)).take(twice)], names=["doc_id", "print"])
                     continue
                 wanted = batch.column(2).slice(first, len(offsets) - 1).flatten().to_numpy(zero_copy_only=False)
@@ -92,8 +104,9 @@ def repeated_words(documents: DataFrame, length: int = 20) -> DataFrame:
     ).select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("_edges") - 1 + length).alias("end"))
 
     # Where all pieces with a hash are one path there is no branch, unless an edge comes twice in that path.
-    meeting = paths.groupBy("print").agg(F.count(F.lit(1)).alias("_n"), F.max(F.size("edges")).alias("_long"))
-    meeting = meeting.where((F.col("_n") > 1) | (F.col("_long") > length - GRAM + 1)).select("print")
+    loops = F.size(F.array_distinct("edges")) < F.size("edges")
+    meeting = paths.groupBy("print").agg(F.count(F.lit(1)).alias("_n"), F.max(loops).alias("_loops"))
+    meeting = meeting.where("_n > 1 or _loops").select("print")
     edges = paths.join(meeting, "print", "left_semi").select("print", "doc_id", "start", F.posexplode("edges").alias("_i", "edge")).select(
         "print", "edge", "doc_id", (F.col("start") + F.col("_i")).alias("first")
     )

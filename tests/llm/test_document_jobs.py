@@ -12,6 +12,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tagwave.llm import queries as Q
+from tagwave.llm import repeated_spans
 
 from .conftest import BENCHMARK, SECRET, document_rows
 
@@ -134,20 +135,38 @@ def test_benchmark_overlap(spark, folder):
     assert sum(r.contaminated for r in got.values()) >= 2
 
 
-def test_repeated_passages(spark, folder):
-    got, seen = by_id(Q.repeated_passages(spark, folder)), set()
-    for doc_id, text, *_ in sorted(ROWS):
+def without_repeats(rows):
+    """Words, removed words and text left of each (doc_id, text), by 20-word windows that start earlier."""
+    seen = set()
+    for doc_id, text in sorted(rows, key=lambda r: r[0]):
         words, gone = SPACED.findall(text or ""), set()
         for i in range(len(words) - 19):
             window = tuple(words[i:i + 20])
             if window in seen:
                 gone |= set(range(i, i + 20))
             seen.add(window)
-        left = [w for i, w in enumerate(words) if i not in gone]
-        assert (got[doc_id].n_words, got[doc_id].n_removed, got[doc_id].kept_sha256) == (len(words), len(gone), sha(" ".join(left)))
+        yield doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)
+
+
+def test_repeated_passages(spark, folder):
+    got = by_id(Q.repeated_passages(spark, folder))
+    for doc_id, n_words, n_removed, left in without_repeats([r[:2] for r in ROWS]):
+        assert (got[doc_id].n_words, got[doc_id].n_removed, got[doc_id].kept_sha256) == (n_words, n_removed, sha(left))
     assert sum(r.n_removed > 0 for r in got.values()) > 10
 
 
+def test_short_loops_inside_a_document_are_removed(spark):
+    # Made up for the test: each text loops 1 to 12 words of its own for 21 to 35 words; every third one has a copy.
+    loops = [(size, period) for size in range(21, 36) for period in range(1, 13)]
+    texts = [
+        " ".join([f"a{n}x{i}" for i in range(9)] + [f"l{n}x{i % period}" for i in range(size)] + [f"z{n}x{i}" for i in range(9)])
+        for n, (size, period) in enumerate(loops)
+    ]
+    rows = list(enumerate(texts + texts[::3]))
+    got = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == list(without_repeats(rows))
+
+
 def simhash(text):
     words = SPACED.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     grams = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
