@@ -2,7 +2,8 @@
 
 The lexer reads ``name = literal``, ``name: literal`` and ``name => literal`` as written in source code,
 shell, JSON, YAML and INI files.  A name assigned from another name takes over that one's literal, so the
-key in ``k = "..."; password = k`` is found where it is written.
+key in ``k = "..."; password = k`` is found where it is written.  A type may stand between name and literal,
+as in ``key: Optional[str] = "..."``, and all names of ``a = b = "..."`` and ``a: b = "..."`` share the literal.
 """
 
 from __future__ import annotations
@@ -22,14 +23,20 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
+NAME = r"[A-Za-z_$][\w.\-]*+"
+#: The ``=`` that gives a value to what stands before it, not the padding of a base64 literal.
+GIVES = r"""(?=(?<=[ \t])=(?![=>])|=[ \t]*+["'][^\s"',;)])"""
+#: A type that is more than one plain name, such as ``str | None``, ``&'static str`` or ``String?``.
+TYPE = rf"(?!{NAME}[ \t]*+=)(?=[^=\s])(?:{NAME}(?:::\w++)*+)?+(?:[ \t]*+[<\[(|&*](?:[^=:\n]|::)*+|[?!]?+[ \t]*+)"
 PAIR = re.compile(
-    r"""(?<![\w.\-])(?:(?P<quote>["'])(?P<key>[\w.\- ]{1,100})(?P=quote)|(?P<name>[A-Za-z_$][\w.\-]*+))"""
-    r"""[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s,;#"'(){}\[\]<>]++))"""
+    rf"""(?<![\w.\-])(?:(?P<quote>["'])(?P<key>[\w.\- ]{{1,100}})(?P=quote)|(?P<name>{NAME}))(?:[?!](?=:))?+"""
+    rf"""(?:[ \t]*+:[ \t]*+{TYPE}{GIVES})?+[ \t]*+(?P<sign>:=|=>|[:=])(?!=)[ \t]*+"""
+    rf"""(?:(?P<link>(?={NAME}[ \t]*+{GIVES}))|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'"""
+    r"""|(?P<bare>[^\s,;#"'(){}\[\]<>]++))"""
 )
 #: Words of a name that mark its value as secret, with their weight.
 SENSITIVE = {
-    "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 3, "apikey": 3, "credential": 3,
+    "password": 3, "passwd": 3, "pass": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 3, "apikey": 3, "credential": 3,
     "credentials": 3, "private": 2, "access": 1, "auth": 2, "api": 1, "key": 1, "encryption": 2, "signing": 2,
 }
 HARMLESS = re.compile(r"(?i)example|changeme|placeholder|your[_-]|xxxx|\*\*\*|^\$|^%|^(none|null|true|false)$")
@@ -53,14 +60,25 @@ def literal_weight(literal: str) -> float:
 def named_literals(text: str) -> Iterable[tuple[int, int]]:
     """Spans of the literals whose own name, or a name that they reach, is sensitive."""
     constants: dict[str, tuple[str, int, int]] = {}
+    types: set[str] = set()
+    names: list[str] = []
+    end, sign = 0, ""
     for pair in PAIR.finditer(text):
+        if pair.start() != end:
+            names = []
         name = pair["name"] or pair["key"]
+        # A name behind a colon may be a type, which has no value where it stands behind another colon.
+        (types.add if names and sign == ":" else types.discard)(name)
+        names.append(name)
+        end, sign = pair.end(), pair["sign"]
+        if pair["link"] is not None:
+            continue
         group = next(g for g in ("double", "single", "bare") if pair[g] is not None)
         found = pair[group], *pair.span(group)
-        if group == "bare":
+        if group == "bare" and not (sign == ":" and pair[group] in types):
             found = constants.get(pair[group], found)
-        constants[name] = found
-        weight = name_weight(name)
+        constants.update(dict.fromkeys(names, found))
+        weight, names = max(map(name_weight, names)), []
         if weight >= 2 and weight + literal_weight(found[0]) >= LEAST_SCORE and literal_weight(found[0]):
             yield found[1:]
 

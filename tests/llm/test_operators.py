@@ -142,6 +142,23 @@ def test_literals_are_scored_by_the_name_they_reach():
     assert find_secrets(None) == find_secrets("") == []
 
 
+# The literals here are made up for the test.
+@pytest.mark.parametrize("text", [
+    'const apiSecret: string = "Zk39fjQ0xPq7Lm"', 'api_key: str = "Zk39fjQ0xPq7Lm"', 'f(api_key:str="Zk39fjQ0xPq7Lm")',
+    'api_key: Optional[str] = "Zk39fjQ0xPq7Lm"', 'api_key: str | None = "Zk39fjQ0xPq7Lm"', 'val dbPassword: String? = "Zk39fjQ0xPq7Lm"',
+    "const API_KEY: &'static str = \"Zk39fjQ0xPq7Lm\";", 'let apiKey: Swift.String = "Zk39fjQ0xPq7Lm"', 'private apiKey?: string = "Zk39fjQ0xPq7Lm"',
+    'let api_key: std::string::String = "Zk39fjQ0xPq7Lm"', 'password = confirm = "Zk39fjQ0xPq7Lm"', "password=confirm='Zk39fjQ0xPq7Lm'",
+    'config: db_passphrase = "Zk39fjQ0xPq7Lm"', "DB_PASS=Zk39fjQ0xPq7Lm", "curl -d 'db_pass=Zk39fjQ0xPq7Lm='",
+])
+def test_secrets_in_declarations_are_found(text):
+    found = [text[a:b].rstrip("=") for a, b, kind in find_secrets(text) if kind == 3]
+    assert found == ["Zk39fjQ0xPq7Lm"]
+
+
+def test_a_type_is_no_value():
+    assert not find_secrets('const title: string = "Zk39fjQ0xPq7Lm"\nfunction login(password: string) {}')
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = spark.createDataFrame([("x password=abcdef123456 y",), (None,), ("clean",)], "text string")
     assert [r[0] for r in rows.select(redacted(F.col("text"))).collect()] == ["x [SECRET] y", None, "clean"]
