@@ -61,13 +61,14 @@ def depleted_documents(
     key: str = "doc_id",
     least_documents: int = 10,
     least_share: float = 0.05,
+    enough_documents: int = 1000,
     least_left: float = 0.5,
 ) -> DataFrame:
     """``(key, line_chars, kept_chars, depleted)`` for every document with a line.
 
     A line is above the limit when at least ``least_documents`` different texts of one host hold it
-    and they are at least ``least_share`` of the host's texts.  Such lines are removed; a document is
-    depleted when less than ``least_left`` of its characters stay.  Exact copies count as one text,
+    and they are at least ``least_share`` of the host's texts, or ``enough_documents``, so that a frame
+    counts on a host of any size.  Such lines are removed; a document is depleted when less than ``least_left`` of its characters stay.  Exact copies count as one text,
     as being copied doesn't make a line part of a page's frame.  Repeats inside a document count
     once.  A null host is a host of its own.
     """
@@ -84,7 +85,9 @@ def depleted_documents(
         .groupBy("_host", "h").agg(F.count("_one").alias("_texts")).where(F.col("_texts") >= least_documents)
     )
     hosts = texts.select("_host", "_text").distinct().groupBy("_host").agg(F.count("_text").alias("_all"))
-    above = shared.join(hosts, "_host").where(F.col("_texts") >= least_share * F.col("_all"))
+    above = shared.join(hosts, "_host").where(
+        (F.col("_texts") >= least_share * F.col("_all")) | (F.col("_texts") >= enough_documents)
+    )
     marked = lines.join(above.select("_host", "h", F.lit(True).alias("_above")), ["_host", "h"], "left")
     sums = marked.groupBy("_key").agg(
         F.sum("n").alias("line_chars"), F.sum(F.when(F.col("_above"), 0).otherwise(F.col("n"))).alias("kept_chars")

@@ -9,10 +9,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagwave.llm import queries as Q
 from tagwave.llm import repeated_spans
+from tagwave.llm.line_frequency import depleted_documents
 
 from .conftest import BENCHMARK, SECRET, document_rows
 
@@ -73,6 +75,18 @@ def test_line_quality(spark, folder):
     assert not any(got[d].depleted for d, _, _, source, *_ in ROWS if source != "framed")
 
 
+def test_framed_pages_are_depleted_on_hosts_of_any_size(spark):
+    page = F.concat(F.lit("Home | About us | Contact | Imprint | Privacy\nAll rights reserved\n"), F.md5(F.col("id").cast("string")))
+    hosts = [spark.range(n).select(
+        (F.col("id") + first).alias("doc_id"), F.lit(host).alias("source"), (F.col("id") < 1200).alias("framed"),
+        F.when(F.col("id") < 1200, page).otherwise(F.md5(F.col("id").cast("string"))).alias("text"),
+    ) for host, n, first in (("small", 2000, 0), ("large", 40000, 10000))]
+    pages = hosts[0].union(hosts[1])
+    found = depleted_documents(pages).join(pages, "doc_id").groupBy("source", "framed", "depleted").count().collect()
+    assert {tuple(r) for r in found} == {
+        ("small", True, True, 1200), ("small", False, False, 800), ("large", True, True, 1200), ("large", False, False, 38800)}
+
+
 def test_packed_sequences(spark, folder):
     rows = Q.packed_sequences(spark, folder).collect()
     pieces, sequences, bpe = defaultdict(list), defaultdict(list), library()
