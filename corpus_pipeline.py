@@ -27,16 +27,27 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(predictions(F.col("text"), language_model(docs))["score"] >= LEAST_LANGUAGE_SCORE)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row in _row, stored so that it stays the same when read again."""
+    path = new_work_dir(spark, "row-keys")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates; rows without an id stay."""
-    extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: one with the least id, or any if none has an id."""
+    keyed = with_row_keys(spark, docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id")
+    extra = near_duplicates(keyed.select(order, "text")).where("doc_id._row <> component_id._row").select("doc_id._row")
+    return keyed.join(extra, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage; rows without an id stay."""
-    leaked = contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Drop every row that holds a benchmark passage, whatever its id."""
+    keyed = with_row_keys(spark, docs)
+    rows = keyed.select(F.col("_row").alias("doc_id"), "text")
+    leaked = contamination(rows, table(spark, sf_dir, "benchmark")).where("contaminated").select(F.col("doc_id").alias("_row"))
+    return keyed.join(leaked, "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
