@@ -83,7 +83,7 @@ def format_conversations(turns: DataFrame, tokenizer: str, key: str = "conv_id")
     """One row per conversation of ``turns`` (key, turn, role, text): its string, tokens and loss mask.
 
     Turns are ordered by number, then role, then text.  Null roles and texts are empty, a null number comes
-    first, and rows without a key form one conversation.  ``tokenizer`` is a byte-level BPE file that has
+    first, and each row without a key is a conversation of its own.  ``tokenizer`` is a byte-level BPE file that has
     CONTROL as a special token.  A conversation is put together in one task, as it is one training example.
     """
 
@@ -106,7 +106,9 @@ def format_conversations(turns: DataFrame, tokenizer: str, key: str = "conv_id")
                     names=[key, "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"])
 
     empty = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
-    whole = turns.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("turn", empty("role"), empty("text")))).alias("_turns"))
+    turn = F.struct("turn", empty("role"), empty("text"))
+    whole = turns.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_list(turn)).alias("_turns"))
+    whole = whole.union(turns.where(F.col(key).isNull()).select(key, F.array(turn)))
     kind = turns.schema[key].dataType.simpleString()
     return whole.mapInArrow(encode, FORMATTED.format(key=key, kind=kind))
 

@@ -77,6 +77,11 @@ def test_conversations_with_nulls_or_none(spark, null_rows, empty_folder):
     assert Q.chat_digests(Q.table(spark, empty_folder, "conversations")).count() == 0
 
 
+def test_turns_without_a_key_stay_apart(spark):
+    turns = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c"), (1, 1, "user", "d")], "conv_id long, turn int, role string, text string")
+    assert sorted((r.conv_id or 0, r.n_turns) for r in Q.chat_digests(turns).collect()) == [(0, 1), (0, 1), (1, 2)]
+
+
 def test_segmentations_are_summed():
     path = tokenizer_path(Q.PIECES)
     keys, numbers, longest = language_id.vocabulary(path)
