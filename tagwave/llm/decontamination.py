@@ -60,16 +60,17 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     """``(doc_id, start, length, item_id)``: every window of a document that a benchmark item holds too.
 
     ``start`` counts words.  Words are runs of digits, letters and non-ASCII characters, with A-Z in lower
-    case.  Null texts have no words.
+    case.  Null texts have no words.  Items without an id are found too, with a null item_id.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     own = F.least(word_counts(F.col("text")), F.lit(window)).alias("_own")
     lengths = sorted(r[0] for r in items.select(own).distinct().collect() if r[0])
     if not lengths:
         lengths = [window]
-    known = window_prints(items, "item_id", "text", lengths, window, gram).select(
-        F.col("id").alias("item_id"), "length", "print", F.explode("windows").alias("window")
-    ).join(items.select("item_id", own).distinct(), "item_id").where("length = _own").drop("_own").distinct()
+    named = items.select(F.struct("item_id", own).alias("_item"), "text")
+    known = window_prints(named, "_item", "text", lengths, window, gram).where("length = id._own").select(
+        "id.item_id", "length", "print", F.explode("windows").alias("window")
+    ).distinct()
     prints = window_prints(documents, "doc_id", "text", lengths, window, gram)
     met = prints.join(known.select("length", "print").distinct(), ["length", "print"], "left_semi")
     windows = met.select(F.col("id").alias("doc_id"), "length", "print", "start", F.posexplode("windows").alias("_i", "window"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tagwave.llm import chat, language_id, simhash
 from tagwave.llm import queries as Q
 from tagwave.llm import words as W
+from tagwave.llm.decontamination import contamination
 from tagwave.llm.packing import pack_documents
 from tagwave.llm.resharding import block_moves, least_cost_flow
 from tagwave.llm.secret_scan import find_secrets, redacted
@@ -82,6 +83,13 @@ def test_turns_without_a_key_stay_apart(spark):
     assert sorted((r.conv_id or 0, r.n_turns) for r in Q.chat_digests(turns).collect()) == [(0, 1), (0, 1), (1, 2)]
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    items = spark.createDataFrame([(None, "one two three"), (None, "a b c d e f g h i j k l"), ("x", "other")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "so One two THREE it is"), (2, "z b c d e f g h i j k z"), (3, "clean")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_hit, r.item_ids, r.contaminated) for r in contamination(docs, items).collect()}
+    assert found == {1: (3, [], True), 2: (10, [], True), 3: (0, [], False)}
+
+
 def test_segmentations_are_summed():
     path = tokenizer_path(Q.PIECES)
     keys, numbers, longest = language_id.vocabulary(path)
