@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwave.llm.byte_pairs import decoded, encoded
 from tagwave.llm.chat import conversation_digests, format_conversations
 from tagwave.llm.decontamination import contamination
 from tagwave.llm.language_id import Model, fit, predictions
@@ -24,6 +25,7 @@ from tagwave.session import new_work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
@@ -121,3 +123,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         token_counts(F.col("text"), tokenizer_path(WORD_TOKENIZER), by_word=True).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes that these ids decode to."""
+    ranks = tokenizer_path(BYTE_RANKS)
+    ids = table(spark, folder, "documents").select("doc_id", encoded(F.col("text"), ranks).alias("ids"))
+    both = ids.select("doc_id", "ids", decoded(F.col("ids"), ranks).alias("bytes"))
+    return both.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -63,7 +63,8 @@ def find(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.n
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
+    """Each 64-bit number, scrambled."""
     x = (x ^ (x >> np.uint64(32))) * _MULTIPLIER
     return x ^ (x >> np.uint64(29))
 
@@ -82,7 +83,7 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
         part = eight[starts[active] + done]
         short = left < 8
         part[short] &= (np.uint64(1) << (left[short] * 8).astype(np.uint64)) - np.uint64(1)
-        out[active] = _mix(out[active] + part * _SECOND)
+        out[active] = mix(out[active] + part * _SECOND)
         active, done = active[left > 8], done + 8
     for i in np.flatnonzero(length > LONG_WORD):
         out[i] = xxhash.xxh64_intdigest(data[starts[i]:ends[i]].tobytes())
@@ -96,12 +97,12 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     run, size, out, done = words, 1, None, 0
     while True:
         if n & size:
-            out = run[:len(words) - n + 1] if out is None else _mix(
+            out = run[:len(words) - n + 1] if out is None else mix(
                 out * _SECOND + run[done:done + len(words) - n + 1])
             done += size
         if done == n:
-            return _mix(out + np.uint64(n))
-        run, size = _mix(run[:-size] * _MULTIPLIER + run[size:]), size * 2
+            return mix(out + np.uint64(n))
+        run, size = mix(run[:-size] * _MULTIPLIER + run[size:]), size * 2
 
 
 def winnowed(words: np.ndarray, rows: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
