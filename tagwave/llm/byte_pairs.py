@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 #: How the vocabulary's texts were split into words: English endings, letters, numbers and other signs, each with a space
 #: before them, and white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MOST_WORDS = 400_000
-TEXTS_AT_ONCE = 1 << 20
+MOST_WORDS = 150_000
+TEXTS_AT_ONCE = 1 << 18
 
 
 @functools.cache

@@ -164,11 +164,16 @@ def fit(labelled: DataFrame, path: str, documents: int = 1000, rounds: int = 3)
 
 
 class _Scores(dict):
-    """The number of each word met so far; ``table`` has their log probabilities by language."""
+    """The number of each word met so far; ``table`` has their log probabilities by language.
+
+    The last column is for text of no learned language, in which all pieces are equally likely.
+    """
 
     def __init__(self, model: Model):
         super().__init__()
-        self.model, self.table = model, np.zeros((0, len(model.languages)))
+        self.vocabulary = model.vocabulary
+        self.weights = np.c_[model.pieces, np.full(len(model.pieces), 1 / len(model.pieces))]
+        self.table = np.zeros((0, self.weights.shape[1]))
 
     def __missing__(self, word: str) -> int:
         self[word] = len(self)
@@ -178,11 +183,11 @@ class _Scores(dict):
         """Score the words added since the last call."""
         new = list(self)[len(self.table):]
         order = np.argsort([-len(w) for w in new], kind="stable")
-        parts = [np.zeros((0, len(self.model.languages)))]
+        parts = [self.table[:0]]
         for first in range(0, len(order), LATTICE_WORDS):
             words = [WORD_START + new[i] for i in order[first:first + LATTICE_WORDS]]
-            lengths, found = lattice(words, self.model.vocabulary)
-            parts.append(np.log(forward(lengths, found, self.model.pieces)[lengths, np.arange(len(words))]))
+            lengths, found = lattice(words, self.vocabulary)
+            parts.append(np.log(forward(lengths, found, self.weights)[lengths, np.arange(len(words))]))
         scored = np.concatenate(parts)
         scored[order] = scored.copy()
         self.table = np.concatenate([self.table, scored])
@@ -191,7 +196,7 @@ class _Scores(dict):
 def predictions(text: Column, model: Model) -> Column:
     """``struct<lang: string, score: double>`` of each text: the likeliest language and its posterior probability.
 
-    ``und`` with score 0 for a null text, a text without a letter and a model without languages.
+    The score is near 0 for text in none of the learned languages, such as text in another script.  ``und`` with score 0 for a null text, a text without a letter and a model without languages.
     """
 
     def of_batch(texts: pa.Array) -> pa.Array:
@@ -199,7 +204,7 @@ def predictions(text: Column, model: Model) -> Column:
         known, rows, words, count = _Scores(model), [], [], 0
         for i, value in enumerate(texts):
             found = LETTERS.findall((value.as_py() or "").lower()) if model.languages else []
-            if found:
+            if any(c.isalpha() for word in found for c in word):  # signs such as ½ are no letters
                 rows.append(i)
                 words.append(np.fromiter(map(known.__getitem__, found), dtype=np.int64, count=len(found)))
                 count += len(found)
@@ -207,7 +212,8 @@ def predictions(text: Column, model: Model) -> Column:
                 known.extend()
                 total = np.add.reduceat(known.table[np.concatenate(words)], np.r_[0, np.cumsum([len(w) for w in words])[:-1]])
                 likely = np.exp(total - total.max(axis=1, keepdims=True))
-                best[rows], score[rows] = total.argmax(axis=1), 1 / likely.sum(axis=1)
+                best[rows] = total[:, :-1].argmax(axis=1)
+                score[rows] = likely[np.arange(len(rows)), best[rows]] / likely.sum(axis=1)
                 rows, words, count = [], [], 0
                 if len(known) > MOST_WORDS:
                     known = _Scores(model)

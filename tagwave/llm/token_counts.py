@@ -3,12 +3,14 @@
 A huge document is encoded in overlapping chunks with offsets.  Two neighbouring chunks are joined at a
 place inside their overlap where white space meets a word and both have the same tokens on either side,
 as no later character can change what stands before it.  If there is no such place the overlap is widened
-until there is, at the latest when it holds the whole left chunk.
+until there is, at the latest when it holds the whole left chunk.  The next chunk is then as long as all before it,
+so that a text without white space is encoded a few times at most, whatever its length.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from bisect import bisect_left
 from collections.abc import Callable
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from tagwave.llm.tokenizing import WordEncoder, load_tokenizer
 
 AGREE = 3
+SPACE = re.compile(r"\s")
 BATCH_CHARACTERS = 1 << 20
 
 
@@ -78,15 +81,19 @@ def spliced_ids(text: str, path: str, chunk: int = 1 << 16, overlap: int = 512)
     encode, done, skipped = _library(path)[1], [], 0
     left, end = (0, *encode(text[:chunk])), chunk
     while end < len(text):
-        wide, cut, start = overlap, None, end
+        wide, cut, start, reach = overlap, None, end, end + chunk
         while cut is None and start > left[0]:
             start, wide = max(left[0], end - wide), wide * 2
-            right = (start, *encode(text[start:end + chunk]))
+            if start == left[0]:
+                reach = end + max(chunk, end - start)
+            elif not SPACE.search(text, start, end):
+                continue
+            right = (start, *encode(text[start:reach]))
             cut = common_boundary(text, left, right, skipped)
         if cut:
             done += left[1][skipped:cut[0]]
             skipped = cut[1]
-        left, end = right, end + chunk
+        left, end = right, reach
     return done + left[1][skipped:]
 
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tagwave.llm import queries as Q
 from tagwave.llm import repeated_spans
+from tagwave.llm.language_id import predictions
 from tagwave.llm.line_frequency import depleted_documents
 
 from .conftest import BENCHMARK, SECRET, document_rows
@@ -233,3 +234,12 @@ def test_texts_without_letters_have_no_language(spark, folder):
         assert (got[doc_id].lang_pred == "und") == (not any(c.isalpha() for c in text or ""))
         assert 0 <= got[doc_id].score <= 1
         assert got[doc_id].held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
+
+
+def test_number_signs_and_other_scripts(spark, sf001):
+    texts = ["½ ²", "Это обычный русский текст, который никто не размечал.", "これは日本語の文章です。誰も見ていません。", "1st"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = Q.language_model(Q.table(spark, sf001, "documents"))
+    found = [r.found for r in rows.select("doc_id", predictions(F.col("text"), model).alias("found")).orderBy("doc_id").collect()]
+    assert found[0] == ("und", 0) and found[3].lang != "und"
+    assert all(r.score < 0.01 and r.lang in model.languages for r in found[1:3])

@@ -57,7 +57,7 @@ def test_word_encoder_equals_the_whole_text(text):
 @pytest.mark.parametrize("chunk,overlap", [(700, 16), (90, 5)])
 def test_spliced_chunks_equal_the_whole_text(name, chunk, overlap):
     path = tokenizer_path(name)
-    for text in ("one  two\n\n three don't é日 " * 90, "w" * 3000, ("v" * 400 + " ") * 6, " " * 2000 + "end"):
+    for text in ("one  two\n\n three don't é日 " * 90, "w" * 3000, ("v" * 400 + " ") * 6, " " * 2000 + "end", "a b " * 300 + "ab," * 900 + " c" * 900):
         assert len(spliced_ids(text, path, chunk, overlap)) == _library(path)[0]([text])[0]
 
 
