@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwave.functions.time import HOUR_US, expand_ticks, floor_to, micros
+from tagwave.operators.ranking import rank_boards
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -234,3 +235,22 @@ def message_delivery_lag(messages: DataFrame, late_after_ms: int = 60_000) -> Da
             F.sum(F.when(F.col("_lag") > late_after_ms, 1).otherwise(0)).cast("long").alias("late_rows"),
         )
     )
+
+
+def merge_feed_boards(boards: DataFrame, k: int = 10, full: int = 10) -> DataFrame:
+    """One service-wide board per tick from the global boards that feeds published, with bounds of each true count.
+
+    ``boards`` are parsed ones.  A board of ``full`` or more entries may hide tags, each with at most its smallest
+    count, so a tag's upper bound adds that count for every such board that lacks it.  Of a feed's boards for one
+    tick the one with the least msg_id counts, and of a tag repeated on a board the first.
+    """
+    order = Window.partitionBy("feed", "sent_at").orderBy("msg_id")
+    once = boards.where("channel = 'global'").withColumn("_no", F.row_number().over(order)).where("_no = 1")
+    hidden = F.when(F.size("entries") >= full, F.array_min(F.col("entries.cnt"))).otherwise(0).alias("_hidden")
+    first = F.filter("entries", lambda e, i: F.array_position(F.col("entries.tag"), e["tag"]) == i + 1)
+    sent = once.select("sent_at", hidden, first.alias("_entries"))
+    ticks = sent.groupBy("sent_at").agg(F.sum("_hidden").alias("_all_hidden"), F.count(F.lit(1)).alias("feeds"))
+    tags = sent.select("sent_at", "_hidden", F.inline("_entries")).groupBy("sent_at", "tag").agg(
+        F.sum("cnt").alias("cnt"), F.sum("_hidden").alias("_shown"))
+    return rank_boards(tags, ["sent_at"], k).join(ticks, "sent_at").select(
+        "sent_at", "rnk", "tag", F.col("cnt").alias("cnt_min"), (F.col("cnt") + F.col("_all_hidden") - F.col("_shown")).alias("cnt_max"), "feeds")
