@@ -118,7 +118,7 @@ def expand_ticks(
         *keys,
         step.alias("_step"),
         F.col(last_us).alias("_last"),
-        F.explode(F.sequence(F.col(first_us), F.col(last_us), step * F.lit(chunk))).alias("_chunk"),
+        F.explode(F.sequence(F.col(first_us), F.greatest(first_us, last_us), step * F.lit(chunk))).alias("_chunk"),
     )
     spread = chunks.repartition(F.col("_chunk"), *keys)
     ticks = spread.select(

@@ -308,15 +308,14 @@ def new_trending_tags(lang_boards: DataFrame, keys: Sequence[str] = ("lang",)) -
     )
 
 
-def tag_languages(global_boards: DataFrame, lang_counts: DataFrame) -> DataFrame:
+def tag_languages(lang_counts: DataFrame, k: int = 10) -> DataFrame:
     """Language breakdown of every tag on the global board of its tick.
 
-    ``rnk`` orders languages by count descending, then code with null last;
-    the parts sum to the tag's global count.
+    A tag's languages travel in its own row through the ranking, so its counts are made once.  ``rnk`` orders
+    languages by count descending, then code with null last; the parts sum to the tag's global count.
     """
-    on_board = global_boards.select("window_end", "tag")
-    parts = lang_counts.join(on_board, ["window_end", "tag"], "left_semi")
-    order = Window.partitionBy("window_end", "tag").orderBy(F.col("cnt").desc(), F.col("lang").asc_nulls_last())
-    return parts.select(
-        "window_end", "tag", F.row_number().over(order).cast("long").alias("rnk"), "lang", "cnt"
-    )
+    part = F.struct((-F.col("cnt")).alias("less"), F.col("lang").isNull().alias("unnamed"), "lang")
+    tags = lang_counts.groupBy("window_end", "tag").agg(F.sum("cnt").alias("cnt"), F.collect_list(part).alias("_parts"))
+    shown = rank_boards(tags, ["window_end"], k).select("window_end", "tag", F.posexplode(F.array_sort("_parts")).alias("_at", "_part"))
+    return shown.select(
+        "window_end", "tag", (F.col("_at") + 1).cast("long").alias("rnk"), "_part.lang", (-F.col("_part.less")).alias("cnt"))

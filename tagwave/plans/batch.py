@@ -21,22 +21,11 @@ from tagwave.operators import payloads as P
 from tagwave.operators import ranking as R
 from tagwave.operators import tokens as TK
 from tagwave.sources.posts import to_posts
-from tagwave.sources.tables import FEED_POSTS, read_table
+from tagwave.sources.tables import FEED_POSTS, exists, fs_path, read_table
 
 BOARD_COLUMNS = ("window_end", "scope", "lang", "tag", "cnt", "rnk")
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs_path(spark, path)
-    return fs.exists(hadoop_path)
-
-
 def _run_staging(target: str) -> str:
     """A staging folder under ``target`` that belongs to this run only."""
     return os.path.join(target, "_staging", uuid.uuid4().hex)
@@ -44,7 +33,7 @@ def _run_staging(target: str) -> str:
 
 def _drop_run_staging(spark: SparkSession, staging: str) -> None:
     """Delete the staging folder this run created (and nothing else)."""
-    fs, hadoop_path = _fs_path(spark, staging)
+    fs, hadoop_path = fs_path(spark, staging)
     fs.delete(hadoop_path, True)
 
 
@@ -62,9 +51,9 @@ def replace_windows(
     """
     fresh = rows.withColumn("day", utc_day("window_end"))
     before = set()
-    if _exists(spark, table):
+    if exists(spark, table):
         first, last = (utc_day(F.timestamp_micros(F.lit(us))) for us in (from_us, to_us - 1))
-        touched = spark.read.parquet(table).where(F.col("day").between(first, last))
+        touched = spark.read.schema(fresh.schema).parquet(table).where(F.col("day").between(first, last))
         kept = touched.where((micros("window_end") < from_us) | (micros("window_end") >= to_us))
         fresh = fresh.unionByName(kept.select(*fresh.columns))
         before = {r.day for r in touched.select("day").distinct().collect()}
@@ -173,7 +162,7 @@ def incremental_board_refresh(
     posts = to_posts(read_table(spark, source, FEED_POSTS, "feed_posts")).withColumn("_day", utc_day("ts"))
     log = os.path.join(target, "committed")
     done = set()
-    if _exists(spark, log):
+    if exists(spark, log):
         done = {r[0] for r in spark.read.parquet(log).select(F.col("day").cast("string")).collect()}
     spans = (
         posts.groupBy("_day")
@@ -194,6 +183,6 @@ def incremental_board_refresh(
         replace_windows(spark, rows, os.path.join(target, "boards"), os.path.join(staging, str(day)), from_us, to_us)
         spark.createDataFrame([(str(day),)], "day string").write.mode("append").parquet(log)
         processed.append(str(day))
-    if _exists(spark, staging):
+    if exists(spark, staging):
         _drop_run_staging(spark, staging)
     return processed

@@ -39,7 +39,7 @@ from tagwave.streaming import messages as SMSG
 from tagwave.streaming import monitor as SM
 from tagwave.operators import tokens as TK
 from tagwave.sources.posts import to_posts
-from tagwave.sources.tables import read_named, table_path
+from tagwave.sources.tables import exists, read_named, table_path
 
 SIZE = C.DEFAULT_SIZE
 SLIDE = C.DEFAULT_SLIDE
@@ -100,10 +100,10 @@ def window_bounds(frame: DataFrame, size=SIZE, slide=SLIDE, ts: str = "ts") -> D
 
 
 def scalar_bounds(frame: DataFrame) -> tuple[int, int]:
-    """Bring the two scalars of a ``window_bounds``-like row to the driver."""
+    """Bring the two scalars of a ``window_bounds``-like row to the driver; an empty range if there were no rows."""
     row = frame.first()
     if row is None or row[0] is None:
-        raise ValueError("no rows to take a tick range from")
+        return 0, -1
     return int(row[0]), int(row[1])
 
 
@@ -229,11 +229,9 @@ def label_languages(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K)
 
 def featured_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Global board as panel 'all' beside the featured languages' boards."""
-    return B.featured_boards(
-        global_boards(spark, root, size, slide, k),
-        lang_boards(spark, root, size, slide, k),
-        lang_list(spark, root, "featured"),
-    )
+    boards = stored(scoped_boards(spark, root, size, slide, k), "boards")
+    glob, by_lang = (boards.where(F.col("scope") == scope) for scope in ("global", "lang"))
+    return B.featured_boards(glob.drop("scope", "lang"), by_lang.drop("scope"), lang_list(spark, root, "featured"))
 
 
 def pad_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, start=None, end=None) -> DataFrame:
@@ -299,9 +297,7 @@ def new_trending_tags(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=
 
 def tag_languages(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Language breakdown of each tag on the global board."""
-    counts = language_counts(spark, root, size, slide)
-    glob = R.top_tags(C.global_from_language_counts(counts), k)
-    return B.tag_languages(glob, counts)
+    return B.tag_languages(language_counts(spark, root, size, slide), k)
 
 
 def unknown_language_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -437,7 +433,7 @@ def hold_series(spark: SparkSession, root: str, step="1 second", start=None, end
 # ----------------------------------------------------------------------------
 
 def table_page_boards(spark: SparkSession, root: str, at=None, size=SIZE, slide=SLIDE) -> DataFrame:
-    """The table page at tick ``at`` (default: the last tick holding any post)."""
+    """The table page at tick ``at`` (default: the last tick holding any post, or the epoch if there is none)."""
     if at is None:
         at_us = scalar_bounds(window_bounds(posts(spark, root), size, slide).select("_last", "_last"))[0]
     else:
@@ -497,18 +493,24 @@ def language_boards(posts_frame: DataFrame, size=SIZE, slide=SLIDE, k=K, prefix:
 # Table-writing jobs, run into a fresh folder under the shared folder
 # ----------------------------------------------------------------------------
 
+def written_boards(spark: SparkSession, target: str) -> DataFrame:
+    """The board table below ``target``, also if the job had no posts and so wrote no rows."""
+    none, path = spark.createDataFrame([], SB.TABLES["boards"]), f"{target}/boards"
+    return spark.read.schema(none.schema).parquet(path) if exists(spark, path) else none
+
+
 def batch_trend_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Run the range recompute over all windows and read back the board table."""
     target = new_work_dir(spark, "batch-trend-boards")
     BJ.batch_trend_boards(spark, table_path(root, "feed_posts"), target, None, None, size, slide, k)
-    return spark.read.parquet(f"{target}/boards").select(*BJ.BOARD_COLUMNS)
+    return written_boards(spark, target).select(*BJ.BOARD_COLUMNS)
 
 
 def incremental_board_refresh(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Run the day-by-day refresh over all days and read back the board table."""
     target = new_work_dir(spark, "incremental-refresh")
     BJ.incremental_board_refresh(spark, table_path(root, "feed_posts"), target, size, slide, k)
-    return spark.read.parquet(f"{target}/boards").select("window_end", "lang", "rnk", "tag", "cnt")
+    return written_boards(spark, target).select("window_end", "lang", "rnk", "tag", "cnt")
 
 
 # ----------------------------------------------------------------------------

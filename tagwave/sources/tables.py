@@ -103,6 +103,17 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as one of its paths."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = fs_path(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str | None = None) -> DataFrame:
     """Read a Parquet table with a declared schema after checking the stored one.
 
@@ -128,7 +139,8 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    fs, hadoop_path = fs_path(spark, path)
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
