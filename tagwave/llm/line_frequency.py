@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagwave.session import new_work_dir
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -78,20 +80,31 @@ def depleted_documents(
     texts = documents.select(
         F.col(key).alias("_key"), F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit("\0"))).alias("_host"),
         F.xxhash64(text).alias("_text"), F.array_distinct(line).alias("_lines"),
-    )
-    lines = texts.select("_key", "_host", "_text", F.inline("_lines"))
+    ).where(F.size("_lines") > 0)
+    spark, path = documents.sparkSession, new_work_dir(documents.sparkSession, "lines")
+    texts.write.parquet(path)
+    texts = spark.read.parquet(path)
+
+    after = lambda i: F.get("_lines", i + 1)
+    single = F.transform("_lines", lambda x: F.struct(x["h"].alias("h"), F.lit(False).alias("pair"), F.array(x).alias("of")))
+    pairs = F.transform(F.slice("_lines", 1, F.size("_lines") - 1), lambda x, i: F.struct(
+        F.xxhash64(x["h"], after(i)["h"]).alias("h"), F.lit(True).alias("pair"), F.array(x, after(i)).alias("of")))
+    parts = texts.select("_key", "_host", "_text", F.inline(F.concat(single, pairs)))
     shared = (
-        lines.groupBy("_host", "h", "_text").agg(F.lit(1).alias("_one"))
-        .groupBy("_host", "h").agg(F.count("_one").alias("_texts")).where(F.col("_texts") >= least_documents)
+        parts.groupBy("_host", "h", "pair", "_text").agg(F.lit(1).alias("_one"))
+        .groupBy("_host", "h", "pair").agg(F.count("_one").alias("_texts"))
+        .where(F.col("_texts") >= F.when(F.col("pair"), enough_documents).otherwise(least_documents))
     )
     hosts = texts.select("_host", "_text").distinct().groupBy("_host").agg(F.count("_text").alias("_all"))
-    above = shared.join(hosts, "_host").where(
-        (F.col("_texts") >= least_share * F.col("_all")) | (F.col("_texts") >= enough_documents)
-    )
-    marked = lines.join(above.select("_host", "h", F.lit(True).alias("_above")), ["_host", "h"], "left")
-    sums = marked.groupBy("_key").agg(
-        F.sum("n").alias("line_chars"), F.sum(F.when(F.col("_above"), 0).otherwise(F.col("n"))).alias("kept_chars")
-    )
+    above = shared.join(hosts, "_host").where(F.col("pair") | (F.col("_texts") >= least_share * F.col("_all")))
+
+    row = ["_key", "_host", "_text"]
+    removed = parts.join(above.select("_host", "h", "pair"), ["_host", "h", "pair"]).groupBy(*row).agg(
+        F.array_distinct(F.flatten(F.collect_set("of"))).alias("_removed"))
+    chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["n"])
+    counted = texts.select(*row, chars("_lines").alias("line_chars")).join(removed, row, "left")
+    sums = counted.groupBy("_key").agg(
+        F.sum("line_chars").alias("line_chars"), F.sum(F.col("line_chars") - F.coalesce(chars("_removed"), F.lit(0))).alias("kept_chars"))
     return sums.select(
         F.col("_key").alias(key), "line_chars", "kept_chars",
         (F.col("kept_chars") < least_left * F.col("line_chars")).alias("depleted"),

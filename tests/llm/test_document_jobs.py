@@ -88,6 +88,16 @@ def test_framed_pages_are_depleted_on_hosts_of_any_size(spark):
         ("small", True, True, 1200), ("small", False, False, 800), ("large", True, True, 1200), ("large", False, False, 38800)}
 
 
+def test_common_short_lines_in_varying_order_stay_on_hosts_of_any_size(spark):
+    said = F.array(*[F.lit(f"{x}.") for x in ("Yes", "No", "Why", "Well", "Of course", "Maybe", "Right", "So", "Thanks", "Not now")] * 5)
+    said = F.concat(said, F.array(*[F.concat(F.lit("word "), F.md5(F.concat("id", F.lit(f"/{i}")))) for i in range(40)]))
+    for size in (3000, 30_000):
+        talks = spark.range(size).select(F.col("id").alias("doc_id"), F.lit("talk").alias("source"), F.concat_ws(
+            "\n", F.slice(F.shuffle(said, F.lit(5)), 1, 5)).alias("text"))
+        found = depleted_documents(talks, least_share=0.6).groupBy("depleted").count().collect()
+        assert {tuple(r) for r in found} == {(False, size)}
+
+
 def test_packed_sequences(spark, folder):
     rows = Q.packed_sequences(spark, folder).collect()
     pieces, sequences, bpe = defaultdict(list), defaultdict(list), library()
