@@ -1,13 +1,17 @@
-"""Topic clusters: connected components of the tag co-occurrence graph."""
+"""Tags that share posts: related tags, and topic clusters as connected components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagwave.operators.ranking import DEFAULT_K
 
-def cooccurrence_edges(post_tags: DataFrame, min_posts: int = 3) -> DataFrame:
-    """``(a, b)`` with ``a < b``: tag pairs held together by at least ``min_posts`` distinct posts.
+
+def shared_posts(post_tags: DataFrame, min_posts: int = 3) -> DataFrame:
+    """``(a, b, both, either)`` with ``a < b``: tag pairs held together by at least ``min_posts`` distinct posts.
+
+    ``both`` counts the posts that hold the two tags, ``either`` those that hold at least one of them.
 
     ``post_tags`` holds ``(post_id, tag)``.  Repeats are removed first, and
     tags found in fewer than ``min_posts`` posts are dropped before pairing,
@@ -15,17 +19,36 @@ def cooccurrence_edges(post_tags: DataFrame, min_posts: int = 3) -> DataFrame:
     """
     distinct = post_tags.select("post_id", "tag").distinct()
     frequent = distinct.groupBy("tag").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_posts)
-    kept = distinct.join(frequent.select("tag"), "tag", "left_semi")
+    kept = distinct.join(frequent, "tag")
     left, right = kept.alias("l"), kept.alias("r")
     pairs = left.join(right, (F.col("l.post_id") == F.col("r.post_id")) & (F.col("l.tag") < F.col("r.tag")))
     return (
         pairs.groupBy(F.col("l.tag").alias("a"), F.col("r.tag").alias("b"))
-        .agg(F.count(F.lit(1)).alias("_posts"))
-        .where(F.col("_posts") >= min_posts)
-        .select("a", "b")
+        .agg(F.count(F.lit(1)).alias("both"), F.max(F.col("l._n") + F.col("r._n")).alias("_sum"))
+        .where(F.col("both") >= min_posts)
+        .select("a", "b", "both", (F.col("_sum") - F.col("both")).alias("either"))
     )
 
 
+def cooccurrence_edges(post_tags: DataFrame, min_posts: int = 3) -> DataFrame:
+    """``(a, b)`` with ``a < b``: tag pairs held together by at least ``min_posts`` distinct posts."""
+    return shared_posts(post_tags, min_posts).select("a", "b")
+
+
+def related_tags(post_tags: DataFrame, min_posts: int = 3, k: int = DEFAULT_K) -> DataFrame:
+    """The k tags most similar to each tag: ``(tag, rnk, related, both, similarity)``.
+
+    ``similarity`` is the share of posts with both tags among those with either; of equal ones the pair with more
+    common posts comes first, then the lesser tag.  Tags without ``min_posts`` posts in common are not related.
+    """
+    pairs = shared_posts(post_tags, min_posts).withColumn("similarity", F.col("both") / F.col("either"))
+    sides = F.inline(F.array(
+        F.struct(F.col("a").alias("tag"), F.col("b").alias("related")), F.struct(F.col("b").alias("tag"), F.col("a").alias("related"))))
+    order = Window.partitionBy("tag").orderBy(F.desc("similarity"), F.desc("both"), "related")
+    return pairs.select("both", "similarity", sides).withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= k).select(
+        "tag", F.col("rnk").cast("long").alias("rnk"), "related", "both", "similarity")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``(a, b)``: the least node that it can reach.
 

@@ -1,4 +1,4 @@
-"""How much a watermark on creation time would lose, for several delays."""
+"""Posts that come late: what a watermark on creation time would lose, and what feeds held back during outages."""
 
 from __future__ import annotations
 
@@ -45,3 +45,37 @@ def watermark_losses(posts: DataFrame, delays: Sequence[int] = DELAYS, bucket="1
         F.lit(delay).cast("long").alias("delay_s"), F.col(f"_rows_{delay}").alias("late_rows"), F.col(f"_tags_{delay}").alias("late_tags")
     ) for delay in delays)))
     return by_feed.select("feed", "rows", each.alias("_d")).select("feed", "_d.delay_s", "rows", "_d.late_rows", "_d.late_tags")
+
+
+def outages(feed_posts: DataFrame, gap_us: int) -> DataFrame:
+    """``(feed, _from, _to)`` in microseconds: stretches of more than ``gap_us`` without a row between two of a feed.
+
+    Rows in one bucket of that length are closer together, so only each bucket's first and last row are compared, and
+    a feed's ordered list has a row per bucket of time, however many rows arrive.
+    """
+    at = micros("ingested_at")
+    buckets = feed_posts.groupBy("feed", F.floor(at / gap_us).alias("_bucket")).agg(F.min(at).alias("_to"), F.max(at).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy("feed").orderBy("_bucket"))
+    return buckets.select("feed", before.alias("_from"), "_to").where(F.col("_to") - F.col("_from") > gap_us)
+
+
+def feed_outages(feed_posts: DataFrame, gap="10 minutes") -> DataFrame:
+    """Every outage of a feed with the rows, posts and tags that it held back, and when the last of them arrived.
+
+    Held rows were created during the outage and arrived at its end or later.  They find it by feed and by the
+    bucket of their creation time; a bucket of length ``gap`` touches two outages at most.
+    """
+    gap_us = duration_us(gap)
+    found = outages(feed_posts, gap_us).checkpoint()
+    bucket = lambda time: F.floor(time / gap_us)
+    covered = found.withColumn("_bucket", F.explode(F.sequence(bucket(F.col("_from")), bucket(F.col("_to")))))
+    late = feed_posts.where("created_at < ingested_at").select(
+        "feed", "post_id", "text", micros("created_at").alias("_made"), micros("ingested_at").alias("_at")
+    ).withColumn("_bucket", bucket(F.col("_made")))
+    held = late.join(covered, ["feed", "_bucket"]).where("_from < _made and _made < _to and _at >= _to").groupBy("feed", "_from").agg(
+        F.count(F.lit(1)).alias("held_rows"), F.countDistinct("post_id").alias("held_posts"),
+        F.sum(tag_count("text")).alias("held_tags"), F.max("_at").alias("_caught_up"))
+    return found.join(held, ["feed", "_from"], "left").select(
+        "feed", F.timestamp_micros("_from").alias("started_at"), F.timestamp_micros("_to").alias("ended_at"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("held_rows", "held_posts", "held_tags")),
+        F.timestamp_micros("_caught_up").alias("caught_up_at"))

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagwave.functions.time import HOUR_US, expand_ticks, floor_to, micros
+from tagwave.functions.time import HOUR_US, duration_us, expand_ticks, floor_to, micros
+from tagwave.operators.boards import nest_boards
+from tagwave.operators.payloads import JSON_OPTIONS, language_payload
 from tagwave.operators.ranking import rank_boards
+from tagwave.operators.tokens import tag_occurrences
 
+CHANNELS = ("global", "by_lang")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -91,26 +95,31 @@ def with_json(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_v", whole_json(F.col("payload")))
 
 
-def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate messages and split them into boards and a quarantine.
-
-    Returns ``(boards, quarantine)``.  ``boards`` has one row per board
-    element of a valid message: ``msg_id, feed, channel, sent_at,
-    received_at, board_no, lang, entries`` (``entries`` may be empty).
-    ``quarantine`` has ``msg_id, feed, channel, sent_at, received_at,
-    payload, reason`` for every invalid message.
-    """
+def checked_messages(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``_arr``, the payload as an array, and ``reason``, which is null for valid messages."""
     arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     by_lang_ok = F.forall("_arr", _valid_board)
     reason = (
         F.when(F.col("payload").isNull(), "null payload")
         .when(F.col("_v").isNull(), "malformed json")
         .when(F.col("_arr").isNull(), "not an array")
-        .when(~F.col("channel").isin("global", "by_lang"), "unknown channel")
+        .when(~F.col("channel").isin(*CHANNELS), "unknown channel")
         .when((F.col("channel") == "global") & ~F.forall("_arr", _valid_entry), "invalid entry")
         .when((F.col("channel") == "by_lang") & ~by_lang_ok, "invalid board")
     )
-    checked = with_json(messages).withColumn("_arr", arr).withColumn("reason", reason)
+    return with_json(messages).withColumn("_arr", arr).withColumn("reason", reason)
+
+
+def parse_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate messages and split them into boards and a quarantine.
+
+    Returns ``(boards, quarantine)``.  ``boards`` has one row per board
+    element of a valid message: ``msg_id, feed, channel, sent_at,
+    received_at, board_no, lang, entries`` (``entries`` may be empty).
+    ``quarantine`` has ``msg_id, feed, channel, sent_at, received_at,
+    payload, reason`` for every invalid message.
+    """
+    checked = checked_messages(messages)
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "msg_id", "feed", "channel", "sent_at", "received_at", "payload", "reason"
     )
@@ -254,3 +263,43 @@ def merge_feed_boards(boards: DataFrame, k: int = 10, full: int = 10) -> DataFra
         F.sum("cnt").alias("cnt"), F.sum("_hidden").alias("_shown"))
     return rank_boards(tags, ["sent_at"], k).join(ticks, "sent_at").select(
         "sent_at", "rnk", "tag", F.col("cnt").alias("cnt_min"), (F.col("cnt") + F.col("_all_hidden") - F.col("_shown")).alias("cnt_max"), "feeds")
+
+
+def payloads_at(ticks: DataFrame, feed_posts: DataFrame, size="60 seconds", k: int = 10) -> DataFrame:
+    """``(feed, channel, sent_at, payload)``: what each feed's job would have sent at ``ticks``, from its stored posts.
+
+    ``ticks`` holds ``(feed, sent_at)``.  A tick's window touches two stretches of ``size``, by which posts find it.
+    Windows without tags give no row.
+    """
+    size_us = duration_us(size)
+    end, at = micros("sent_at"), micros("ingested_at")
+    stretches = F.explode(F.array_distinct(F.array(F.floor((end - size_us) / size_us), F.floor((end - 1) / size_us))))
+    windows = ticks.select("feed", "sent_at", stretches.alias("_stretch"))
+    sent = feed_posts.select("feed", "ingested_at", "lang", "text", F.floor(at / size_us).alias("_stretch")).join(
+        windows, ["feed", "_stretch"]).where((at >= end - size_us) & (at < end))
+    counts = tag_occurrences(sent, ("feed", F.col("sent_at").alias("window_end"), "lang")).groupBy(
+        "feed", "window_end", "lang", "tag").agg(F.count(F.lit(1)).alias("cnt"))
+    total = counts.groupBy("feed", "window_end", "tag").agg(F.sum("cnt").alias("cnt"))
+    glob = nest_boards(rank_boards(total, ["feed", "window_end"], k), ("feed",)).select(
+        "window_end", "feed", F.to_json("topTags", JSON_OPTIONS).alias("payload"))
+    by_lang = language_payload(rank_boards(counts, ["feed", "window_end", "lang"], k), ("feed",))
+    return glob.withColumn("channel", F.lit("global")).unionByName(by_lang.withColumn("channel", F.lit("by_lang"))).select(
+        "feed", "channel", F.col("window_end").alias("sent_at"), "payload")
+
+
+def repair_message_log(messages: DataFrame, feed_posts: DataFrame, size="60 seconds", k: int = 10) -> DataFrame:
+    """One valid message per feed, channel and tick: ``(feed, channel, sent_at, msg_id, payload, rebuilt)``.
+
+    A tick keeps its valid message with the least msg_id.  Ticks that were lost, or whose messages are all invalid,
+    get a payload rebuilt from the feed's stored posts, ``[]`` if these hold no tags, and no msg_id.
+    """
+    tick = ["feed", "channel", "sent_at"]
+    logged = messages.where(F.col("channel").isin(*CHANNELS))
+    lost = message_gaps(messages).where(F.col("channel").isin(*CHANNELS)).withColumnRenamed("missing_at", "sent_at")
+    valid = checked_messages(dedupe_board_messages(logged)).where("reason is null").groupBy(tick).agg(
+        F.min(F.struct("msg_id", "payload")).alias("_m"))
+    found = logged.select(tick).union(lost.select(tick)).distinct().join(valid, tick, "left").select(*tick, "_m.*").checkpoint()
+    broken = found.where("msg_id is null").drop("payload")
+    rebuilt = broken.join(payloads_at(broken.select("feed", "sent_at").distinct(), feed_posts, size, k), tick, "left")
+    return found.where("msg_id is not null").withColumn("rebuilt", F.lit(False)).unionByName(
+        rebuilt.withColumns({"payload": F.coalesce("payload", F.lit("[]")), "rebuilt": F.lit(True)}))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,20 @@ def global_payload(global_boards: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def language_payload(lang_boards: DataFrame) -> DataFrame:
-    """``(window_end, payload)``: every language board of a tick in one JSON array.
+def language_payload(lang_boards: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(window_end, *keys, payload)``: every language board of a tick in one JSON array.
 
     Elements are ``{"lang": ..., "topTags": [...]}`` ordered by language code,
-    null last; ticks without any language board give no row.
+    null last; ticks without any language board give no row.  With ``keys``,
+    such as the feed, each of their values has messages of its own.
     """
-    nested = nest_boards(lang_boards, ("lang",))
-    per_tick = nested.groupBy("window_end").agg(
+    nested = nest_boards(lang_boards, (*keys, "lang"))
+    per_tick = nested.groupBy("window_end", *keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("lang").isNull().alias("_n"), "lang", "topTags"))).alias("_b")
     )
     return per_tick.select(
         "window_end",
+        *keys,
         F.to_json(
             F.transform("_b", lambda b: F.struct(b["lang"].alias("lang"), b["topTags"].alias("topTags"))),
             JSON_OPTIONS,

@@ -1,12 +1,14 @@
-"""Tags that stand out: surges against the day before, floods by one author, and spellings of one tag."""
+"""Tags that stand out: surges, floods by one author, spellings of one tag, and what stands behind a day's trends."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagwave.functions.time import HOUR_US, micros
+from tagwave.functions.time import HOUR_US, micros, utc_day, utc_hour
+from tagwave.operators.boards import join_on
 from tagwave.operators.ranking import DEFAULT_K, rank_boards
+from tagwave.operators.tokens import tag_occurrences
 
 HOURS = 24
 
@@ -78,3 +80,38 @@ def board_rank_moves(changes: DataFrame) -> DataFrame:
     rises = changes.where("change = 'update' and prev_rnk > rnk").withColumn("rise", F.col("prev_rnk") - F.col("rnk"))
     order = Window.partitionBy("lang", "tag").orderBy(F.desc("rise"), "window_end")
     return rises.withColumn("_no", F.row_number().over(order)).where("_no = 1").select("lang", "tag", "rise", "window_end", "prev_rnk", "rnk")
+
+
+def repost_counts(feed_posts: DataFrame) -> DataFrame:
+    """``(post_id, reposts)``: how many other posts repost each post, repeated rows once."""
+    links = feed_posts.where("repost_of <> post_id").select(F.col("repost_of").alias("post_id"), F.col("post_id").alias("_by"))
+    return links.distinct().groupBy("post_id").agg(F.count(F.lit(1)).alias("reposts"))
+
+
+def board_posts(boards: DataFrame, feed_posts: DataFrame) -> DataFrame:
+    """``(day, lang, tag, hour, post_id, author_id, n, first_at)``: the posts behind each entry of daily language boards.
+
+    ``n`` counts the tag's occurrences in a post's rows of that hour.
+    """
+    used = tag_occurrences(feed_posts, ("ingested_at", "lang", "post_id", "author_id")).withColumn("day", utc_day("ingested_at"))
+    return join_on(used, boards.select("day", "lang", "tag"), ["day", "lang", "tag"]).groupBy(
+        "day", "lang", "tag", utc_hour("ingested_at").alias("hour"), "post_id", "author_id"
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("ingested_at").alias("first_at"))
+
+
+def daily_trend_report(boards: DataFrame, posts: DataFrame, reposts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each entry of ``boards`` with its authors, busiest hour, first post and most reposted post.
+
+    ``posts`` are those of ``board_posts``, ``reposts`` those of ``repost_counts``.  Of equal hours the earliest counts,
+    of equal posts the one with the least id.
+    """
+    entry = ["day", "lang", "tag"]
+    hours = posts.groupBy(*entry, "hour").agg(F.sum("n").alias("n")).groupBy(entry).agg(
+        F.min(F.struct((-F.col("n")).alias("less"), "hour")).alias("_peak"))
+    spread = posts.join(reposts, "post_id", "left").groupBy(entry).agg(
+        F.countDistinct("author_id").alias("authors"), F.min(F.struct("first_at", "post_id")).alias("_first"),
+        F.min(F.struct((-F.coalesce("reposts", F.lit(0))).alias("less"), "post_id")).alias("_top"))
+    found = join_on(join_on(boards, hours, entry), spread, entry).join(catalog.select("lang", "name"), "lang", "left")
+    return found.select(
+        "day", "lang", "rnk", "tag", "cnt", "name", "authors", F.col("_peak.hour").alias("peak_hour"), (-F.col("_peak.less")).alias("peak_cnt"),
+        F.col("_first.post_id").alias("first_post"), F.col("_top.post_id").alias("top_post"), (-F.col("_top.less")).cast("long").alias("top_reposts"))

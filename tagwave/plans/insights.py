@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagwave.functions.time import HOUR_US, floor_to, micros, utc_day
 from tagwave.operators import boards as B
-from tagwave.operators import lateness, messages, quality, reposts, trends
+from tagwave.operators import flows, graph, influence, lateness, messages, quality, reposts, trends
 from tagwave.operators import tokens as TK
 from tagwave.plans import standard as S
 
@@ -58,3 +58,36 @@ def board_rank_moves(spark: SparkSession, root: str, size=S.SIZE, slide=S.SLIDE,
     """Each hashtag's largest rise in rank between consecutive boards of a language."""
     boards = S.stored(S.lang_boards(spark, root, size, slide, k), "boards")
     return trends.board_rank_moves(B.board_changes(boards, ("lang",)))
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Authors scored by who reposts them: a repost by a much reposted author weighs more."""
+    return influence.author_influence(quality.dedupe_posts(S.feed_posts(spark, root)))
+
+
+def related_tags(spark: SparkSession, root: str, min_posts: int = 3, k=S.K) -> DataFrame:
+    """For each hashtag the ones that most often share its posts."""
+    return graph.related_tags(TK.tag_occurrences(S.feed_posts(spark, root), ("post_id",)), min_posts, k)
+
+
+def language_trend_flow(spark: SparkSession, root: str) -> DataFrame:
+    """How many hashtags travel from one language to another, and their median delay."""
+    return flows.language_trend_flow(S.tags(spark, root))
+
+
+def feed_outages(spark: SparkSession, root: str, gap="10 minutes") -> DataFrame:
+    """Stretches in which a feed delivered nothing, with the posts and hashtags that came only afterwards."""
+    return lateness.feed_outages(S.feed_posts(spark, root), gap)
+
+
+def daily_trend_report(spark: SparkSession, root: str, k=S.K) -> DataFrame:
+    """Each day's trending hashtags per language with their authors, busiest hour, first and most reposted post."""
+    rows = S.feed_posts(spark, root)
+    boards = S.stored(S.daily_language_boards(spark, root, k), "daily_boards")
+    posts = S.stored(trends.board_posts(boards, rows), "board_posts")
+    return trends.daily_trend_report(boards, posts, trends.repost_counts(rows), S.catalog(spark, root))
+
+
+def repair_message_log(spark: SparkSession, root: str) -> DataFrame:
+    """The relay's log with one valid message per tick, lost and broken ones rebuilt from the stored posts."""
+    return S.stored(messages.repair_message_log(S.board_messages(spark, root), S.feed_posts(spark, root)), "message_log")
