@@ -13,6 +13,10 @@ from tagwave.operators import boards as B
 from tagwave.operators import flows, graph, influence, lateness, messages, quality, reposts, trends
 from tagwave.operators import tokens as TK
 from tagwave.plans import standard as S
+from tagwave.session import new_work_dir
+from tagwave.sources.tables import table_path
+from tagwave.streaming import reposts as early
+from tagwave.streaming.boards import read_board_table
 
 
 def repost_cascades(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +95,10 @@ def daily_trend_report(spark: SparkSession, root: str, k=S.K) -> DataFrame:
 def repair_message_log(spark: SparkSession, root: str) -> DataFrame:
     """The relay's log with one valid message per tick, lost and broken ones rebuilt from the stored posts."""
     return S.stored(messages.repair_message_log(S.board_messages(spark, root), S.feed_posts(spark, root)), "message_log")
+
+
+def stream_early_reposts(spark: SparkSession, root: str, within="6 hours", lateness=S.LATENESS) -> DataFrame:
+    """Posts that take off: how often each was reposted in its first hours, reported by the streaming job."""
+    work = new_work_dir(spark, "early-reposts")
+    S._run(early.stream_early_reposts(spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", within, lateness))
+    return read_board_table(spark, f"{work}/out", "early_reposts")

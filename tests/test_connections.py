@@ -10,6 +10,8 @@ import pytest
 
 from tagwave.operators import flows, graph, influence, lateness
 from tagwave.plans import insights, standard
+from tagwave.streaming import reposts as early
+from tagwave.streaming.boards import read_board_table
 
 from .test_insights import POSTS, folder, same, tags_of, us
 
@@ -169,3 +171,38 @@ def test_repaired_log(spark, folder):
         window = [p for p in posts if p.feed == r.feed and r.sent_at - timedelta(minutes=1) <= p.ingested_at < r.sent_at] if r.rebuilt else []
         assert json.loads(r.payload) == (json.loads(kept.payload) if kept else sent_payload(window, r.channel))
     assert any(r.rebuilt for r in repaired)
+
+
+def counted_early(posts, newest, within, lateness):
+    for p in posts:
+        them = [r for r in posts if r.repost_of == p.post_id != r.post_id and p.ingested_at <= r.ingested_at < p.ingested_at + within]
+        if them and p.ingested_at + within <= newest - lateness:
+            yield p.post_id, p.ingested_at.isoformat(), len(them), len({r.author_id for r in them}), max(r.ingested_at for r in them).isoformat()
+
+
+def test_early_reposts_of_the_stored_posts(spark, folder):
+    posts, reposted = standard.dedupe_posts(spark, folder).collect(), defaultdict(list)
+    for p in posts:
+        reposted[p.repost_of].append(p)
+    newest = max(p.ingested_at for p in standard.feed_posts(spark, folder).collect())
+    hours, late = timedelta(hours=6), timedelta(minutes=10)
+    expected = [row for p in posts for row in counted_early([p, *(r for r in reposted[p.post_id] if r != p)], newest, hours, late) if row[0] == p.post_id]
+    assert expected
+    same(insights.stream_early_reposts(spark, folder), expected)
+
+
+def test_early_reposts_across_restarts(spark, tmp_path):
+    start, minute = datetime(2026, 3, 2), timedelta(minutes=1)
+    rows = [(i, "f", start + i * minute, None, i % 7, None, None, i - i % 9 if i % 9 else None) for i in range(240)]
+    again = [(*r[:2], r[2] + 8 * minute, *r[3:]) for r in rows[::5]]
+    log = sorted(rows + again + rows[::11], key=lambda r: (r[2] + (r[0] % 3) * minute, r[0]))
+    source, sink, checkpoint = (str(tmp_path / x) for x in ("in", "out", "checkpoint"))
+    for part in range(4):
+        for half in (0, 1):
+            at = part * 80 + half * 40
+            spark.createDataFrame(log[at:at + 40 if at < 280 else None], POSTS).coalesce(1).write.mode("append").parquet(source)
+        early.stream_early_reposts(spark, source, sink, checkpoint, "20 minutes", "10 minutes", max_files=1).awaitTermination()
+    posts = spark.createDataFrame(rows, POSTS).collect()
+    expected = list(counted_early(posts, max(r[2] for r in log), 20 * minute, 10 * minute))
+    assert len(expected) > 20
+    same(read_board_table(spark, sink, "early_reposts"), expected)
