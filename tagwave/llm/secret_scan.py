@@ -4,6 +4,7 @@ The lexer reads ``name = literal``, ``name: literal`` and ``name => literal`` as
 shell, JSON, YAML and INI files.  A name assigned from another name takes over that one's literal, so the
 key in ``k = "..."; password = k`` is found where it is written.  A type may stand between name and literal,
 as in ``key: Optional[str] = "..."``, and all names of ``a = b = "..."`` and ``a: b = "..."`` share the literal.
+Quoted parts joined by ``+`` or ``.`` are one literal.  The text of an XML element belongs to the element's name.
 """
 
 from __future__ import annotations
@@ -28,12 +29,17 @@ NAME = r"[A-Za-z_$][\w.\-]*+"
 GIVES = r"""(?=(?<=[ \t])=(?![=>])|=[ \t]*+["'][^\s"',;)])"""
 #: A type that is more than one plain name, such as ``str | None``, ``&'static str`` or ``String?``.
 TYPE = rf"(?!{NAME}[ \t]*+=)(?=[^=\s])(?:{NAME}(?:::\w++)*+)?+(?:[ \t]*+[<\[(|&*](?:[^=:\n]|::)*+|[?!]?+[ \t]*+)"
+#: What follows a quoted literal that goes on in further quoted parts.  Parts with spaces are more likely prose.
+PARTS = r"""(?:\s*+[+.]\s*+(?:"[^"\\\s]*+"|'[^'\\\s]*+'))++"""
+QUOTED = re.compile(r""""[^"]*+"|'[^']*+'""")
 PAIR = re.compile(
     rf"""(?<![\w.\-])(?:(?P<quote>["'])(?P<key>[\w.\- ]{{1,100}})(?P=quote)|(?P<name>{NAME}))(?:[?!](?=:))?+"""
     rf"""(?:[ \t]*+:[ \t]*+{TYPE}{GIVES})?+[ \t]*+(?P<sign>:=|=>|[:=])(?!=)[ \t]*+"""
-    rf"""(?:(?P<link>(?={NAME}[ \t]*+{GIVES}))|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'"""
+    rf"""(?:(?P<link>(?={NAME}[ \t]*+{GIVES}))|(?P<mark>"{{3}}|'{{3}})(?P<triple>[^"'\s]++)(?P=mark)"""
+    rf"""|(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')(?:(?=(?P<parts>{PARTS})))?+"""
     r"""|(?P<bare>[^\s,;#"'(){}\[\]<>]++))"""
 )
+ELEMENT = re.compile(rf"<(?P<name>{NAME}(?::{NAME})?+)(?:\s[^<>]*+)?+>\s*+(?P<text>[^<>\s]++)\s*+</(?P=name)\s*+>")
 #: Words of a name that mark its value as secret, with their weight.
 SENSITIVE = {
     "password": 3, "passwd": 3, "pass": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 3, "apikey": 3, "credential": 3,
@@ -57,6 +63,12 @@ def literal_weight(literal: str) -> float:
     return entropy if any(c.isdigit() for c in literal) or entropy >= 3.5 else entropy / 2
 
 
+def is_secret(names: Iterable[str], literal: str) -> bool:
+    """Whether the most sensitive of the names and the look of the literal together speak of a secret."""
+    name, look = max(map(name_weight, names)), literal_weight(literal)
+    return name >= 2 and look > 0 and name + look >= LEAST_SCORE
+
+
 def named_literals(text: str) -> Iterable[tuple[int, int]]:
     """Spans of the literals whose own name, or a name that they reach, is sensitive."""
     constants: dict[str, tuple[str, int, int]] = {}
@@ -73,14 +85,19 @@ def named_literals(text: str) -> Iterable[tuple[int, int]]:
         end, sign = pair.end(), pair["sign"]
         if pair["link"] is not None:
             continue
-        group = next(g for g in ("double", "single", "bare") if pair[g] is not None)
+        group = next(g for g in ("triple", "double", "single", "bare") if pair[g] is not None)
         found = pair[group], *pair.span(group)
+        if pair["parts"]:
+            found = pair[group] + "".join(x[1:-1] for x in QUOTED.findall(pair["parts"])), pair.start(group), pair.end("parts") - 1
         if group == "bare" and not (sign == ":" and pair[group] in types):
             found = constants.get(pair[group], found)
         constants.update(dict.fromkeys(names, found))
-        weight, names = max(map(name_weight, names)), []
-        if weight >= 2 and weight + literal_weight(found[0]) >= LEAST_SCORE and literal_weight(found[0]):
+        if is_secret(names, found[0]):
             yield found[1:]
+        names = []
+    for element in ELEMENT.finditer(text) if "</" in text else ():
+        if is_secret([element["name"]], element["text"]):
+            yield element.span("text")
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
@@ -89,7 +106,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         return []
     spans = [(*m.span(), 1) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     spans += [(*m.span(), 2) for m in HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         spans += [(*m.span(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         spans += [(*span, 3) for span in set(named_literals(text))]
     return sorted(spans, key=lambda x: (x[0], x[2], x[1]))

@@ -5,7 +5,7 @@ All chats here are made up for the tests.
 
 import hashlib
 import os
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from tagwave.llm import queries as Q
 from tagwave.llm import words as W
 from tagwave.llm.decontamination import contamination
 from tagwave.llm.packing import pack_documents
-from tagwave.llm.resharding import block_moves, least_cost_flow
+from tagwave.llm.resharding import block_moves, bytes_staying, least_cost_flow
 from tagwave.llm.secret_scan import find_secrets, redacted
 from tagwave.llm.token_counts import _library, spliced_ids
 from tagwave.llm.tokenizing import WordEncoder, tokenizer_path
@@ -132,12 +132,30 @@ def _components(nodes, pairs):
     return label
 
 
-def test_flow_moves_the_fewest_bytes():
-    flow = least_cost_flow([90, 10, 20], [40, 40, 40], lambda a, b: int(a != b))
-    assert sum(n for (a, b), n in flow.items() if a != b) == 50
-    assert flow == {(0, 0): 40, (1, 1): 10, (2, 2): 20, (0, 1): 30, (0, 2): 20}
-    dear = least_cost_flow([2, 2], [2, 2], lambda a, b: [[1, 2], [1, 9]][a][b])
-    assert dear == {(0, 1): 2, (1, 0): 2}
+def test_flow_takes_the_cheapest_links():
+    links = {(f"a{i}", f"b{j}"): int(i != j) for i in range(3) for j in range(3)}
+    flow = least_cost_flow({"a0": 90, "a1": 10, "a2": 20}, {"b0": 40, "b1": 40, "b2": 40}, links)
+    assert flow == {("a0", "b0"): 40, ("a1", "b1"): 10, ("a2", "b2"): 20, ("a0", "b1"): 30, ("a0", "b2"): 20}
+    dear = {("a", "x"): 1, ("a", "y"): 2, ("b", "x"): 1, ("b", "y"): 9}
+    assert least_cost_flow({"a": 2, "b": 2}, {"x": 2, "y": 2}, dear) == {("a", "y"): 2, ("b", "x"): 2}
+
+
+@given(st.lists(st.integers(0, 3), min_size=1, max_size=3), st.integers(1, 3))
+def test_the_fewest_bytes_move(totals, shards):
+    """Against every way to place single bytes that fills all shards equally."""
+    whole = [i for i, n in enumerate(totals) for _ in range(n)]
+    capacities = [len(whole) // shards + (i < len(whole) % shards) for i in range(shards)]
+    ways = (w for w in product(range(shards), repeat=len(whole)) if [w.count(j) for j in range(shards)] == capacities)
+    assert len(whole) - sum(bytes_staying(totals, capacities)) == min(sum(a != b for a, b in zip(whole, w)) for w in ways)
+
+
+def test_a_thousand_shards_are_balanced():
+    sizes = {(s, b): 1 + (s * 37 + b * 11) % 90 + 400 * (s % 50 == 0) for s in range(1000) for b in range(20)}
+    totals = [0] * 1000
+    moves = block_moves(sizes, 1000)
+    for block, to in moves.items():
+        totals[to] += sizes[block]
+    assert len(moves) == len(sizes) and max(totals) - min(totals) <= 2 * max(sizes.values())
 
 
 def test_shards_may_grow_or_shrink_in_number():
@@ -161,13 +179,24 @@ def test_literals_are_scored_by_the_name_they_reach():
     'api_key: Optional[str] = "Zk39fjQ0xPq7Lm"', 'api_key: str | None = "Zk39fjQ0xPq7Lm"', 'val dbPassword: String? = "Zk39fjQ0xPq7Lm"',
     "const API_KEY: &'static str = \"Zk39fjQ0xPq7Lm\";", 'let apiKey: Swift.String = "Zk39fjQ0xPq7Lm"', 'private apiKey?: string = "Zk39fjQ0xPq7Lm"',
     'let api_key: std::string::String = "Zk39fjQ0xPq7Lm"', 'password = confirm = "Zk39fjQ0xPq7Lm"', "password=confirm='Zk39fjQ0xPq7Lm'",
-    'config: db_passphrase = "Zk39fjQ0xPq7Lm"', "DB_PASS=Zk39fjQ0xPq7Lm", "curl -d 'db_pass=Zk39fjQ0xPq7Lm='",
+    'password = """Zk39fjQ0xPq7Lm"""', "db_password: '''Zk39fjQ0xPq7Lm'''", "<password>Zk39fjQ0xPq7Lm</password>",
+    '<db:apiKey type="plain">\n  Zk39fjQ0xPq7Lm\n</db:apiKey>', 'config: db_passphrase = "Zk39fjQ0xPq7Lm"', "DB_PASS=Zk39fjQ0xPq7Lm", "curl -d 'db_pass=Zk39fjQ0xPq7Lm='",
 ])
 def test_secrets_in_declarations_are_found(text):
     found = [text[a:b].rstrip("=") for a, b, kind in find_secrets(text) if kind == 3]
     assert found == ["Zk39fjQ0xPq7Lm"]
 
 
+def test_secrets_in_parts_are_found_whole():
+    # Made up for the test.
+    for text in ("password = 'Zk39' + 'fjQ0xPq7Lm'", "$api_key = 'Zk39' . \"fjQ0\" . 'xPq7Lm';", "k = 'Zk39' +\n  'fjQ0xPq7Lm'\npassword: k"):
+        (start, end), = [(a, b) for a, b, kind in find_secrets(text) if kind == 3]
+        assert "".join(c for c in text[start:end] if c.isalnum()) == "Zk39fjQ0xPq7Lm" and text[start - 1] == text[end] == "'"
+    prose = 'The password = "Zk39fjQ0xPq7Lm". "Next sentence".'
+    assert [prose[a:b] for a, b, kind in find_secrets(prose) if kind == 3] == ["Zk39fjQ0xPq7Lm"]
+    assert not find_secrets("title = 'Zk39' + 'fjQ0xPq7Lm'\n<title>Zk39fjQ0xPq7Lm</title><password>Zk39fjQ0xPq7Lm</title>")
+
+
 def test_a_type_is_no_value():
     assert not find_secrets('const title: string = "Zk39fjQ0xPq7Lm"\nfunction login(password: string) {}')
 
