@@ -76,11 +76,13 @@ def approx_top_tags(tags: DataFrame, phi: float = 0.001, eps: float = 0.0001, ts
     summed = summaries.groupBy("day", "tag").agg(F.sum("c").alias("c"))
     totals = summed.where(F.col("tag").isNull()).select("day", F.col("c").alias("_n"))
     counters = summed.where(F.col("tag").isNotNull())
-    by_day = Window.partitionBy("day").orderBy(F.col("c").desc())
+    # Equal sums are counted first, so that a day's ordered list has a row per distinct sum, not per tag.
+    at_least = F.sum("_tags").over(Window.partitionBy("day").orderBy(F.col("c").desc()))
     cut = (
-        counters.withColumn("_r", F.row_number().over(by_day))
-        .where(F.col("_r") == k + 1)
-        .select("day", F.col("c").alias("_cut"))
+        counters.groupBy("day", "c").agg(F.count(F.lit(1)).alias("_tags"))
+        .withColumn("_at_least", at_least)
+        .where(F.col("_at_least") > k)
+        .groupBy("day").agg(F.max("c").alias("_cut"))
     )
     est = counters.join(cut, "day", "left").select(
         "day", "tag", (F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).alias("est_cnt")
