@@ -3,6 +3,9 @@
 ``row_number`` over a partition filtered to ``<= k`` becomes Spark's
 WindowGroupLimit on both sides of the shuffle, so each task forwards at
 most k rows per board before the exchange, whatever a board's vocabulary.
+
+Boards of every tick are ranked from the changes of their counts, where a caller gives the ``slide`` of the
+ticks.  A tag's count then is one row for each run of ticks at which it stays equal.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagwave.functions.time import duration_us
 
 DEFAULT_K = 10
 
@@ -30,28 +34,78 @@ def rank_boards(counts: DataFrame, board: Sequence[str], k: int = DEFAULT_K, ite
     )
 
 
-def top_tags(tag_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Global board per tick: ``(window_end, rnk, tag, cnt)``."""
-    return rank_boards(tag_counts, ["window_end"], k).select("window_end", "rnk", "tag", "cnt")
+def count_runs(changes: DataFrame, board: Sequence[str]) -> DataFrame:
+    """``(span_end, *board, tag, cnt, end_us, next_us)``: runs of ticks at which a tag's count stays equal.
+
+    A run goes from tick ``end_us`` up to, but without, ``next_us``.  ``changes`` are summed over all columns
+    that ``board`` leaves out.
+    """
+    tag = ["span_end", *board, "tag"]
+    summed = changes.groupBy(*tag, "end_us").agg(F.sum("change").alias("_d")).where(F.col("_d") != 0)
+    by_time = Window.partitionBy(*tag).orderBy("end_us")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = summed.select(
+        *tag,
+        F.sum("_d").over(so_far).alias("cnt"),
+        "end_us",
+        F.coalesce(F.lead("end_us").over(by_time), F.col("span_end")).alias("next_us"),
+    )
+    return runs.where(F.col("cnt") > 0)
+
+
+def run_ticks(runs: DataFrame, slide) -> DataFrame:
+    """The runs with a row for each of their ticks ``window_end``."""
+    slide_us = F.lit(duration_us(slide)).cast("long")
+    kept = [c for c in runs.columns if c not in ("end_us", "next_us")]
+    ticks = runs.select(*kept, F.explode(F.sequence(F.col("end_us"), F.col("next_us") - slide_us, slide_us)).alias("_end"))
+    return ticks.select(*kept, F.timestamp_micros("_end").alias("window_end"))
 
 
-def top_tags_by_language(lang_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def rank_ticks(changes: DataFrame, board: Sequence[str], slide, k: int = DEFAULT_K) -> DataFrame:
+    """``(span_end, *board, tag, cnt, window_end, rnk)``: boards of every tick from the changes of their counts.
+
+    Runs over the same ticks meet on every board of these, so only the first k of them can have a place.
+    """
+    runs = rank_boards(count_runs(changes, board), ["span_end", *board, "end_us", "next_us"], k).drop("rnk")
+    return rank_boards(run_ticks(runs, slide), ["span_end", *board, "window_end"], k)
+
+
+def top_tags(tag_counts: DataFrame, k: int = DEFAULT_K, slide=None) -> DataFrame:
+    """Global board per tick: ``(window_end, rnk, tag, cnt)``.
+
+    With ``slide``, here and below, the counts are given as changes (see ``counts.window_changes``).
+    """
+    ranked = rank_ticks(tag_counts, [], slide, k) if slide else rank_boards(tag_counts, ["window_end"], k)
+    return ranked.select("window_end", "rnk", "tag", "cnt")
+
+
+def top_tags_by_language(lang_counts: DataFrame, k: int = DEFAULT_K, slide=None) -> DataFrame:
     """Board per tick and language: ``(window_end, lang, rnk, tag, cnt)``."""
-    return rank_boards(lang_counts, ["window_end", "lang"], k).select("window_end", "lang", "rnk", "tag", "cnt")
+    ranked = rank_ticks(lang_counts, ["lang"], slide, k) if slide else rank_boards(lang_counts, ["window_end", "lang"], k)
+    return ranked.select("window_end", "lang", "rnk", "tag", "cnt")
 
 
-def scoped_boards(lang_counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def scoped_boards(lang_counts: DataFrame, k: int = DEFAULT_K, slide=None) -> DataFrame:
     """Global and language boards in one frame: ``(window_end, scope, lang, rnk, tag, cnt)``.
 
     ``scope`` is ``'global'`` (lang null) or ``'lang'``.  The global counts
-    are summed from the language counts by grouping sets, so both boards
-    share one scan, one shuffle of the counts and one ranking.
+    are summed from the language counts, so both boards share one scan, one
+    shuffle of the counts and one ranking.
     """
-    sets = [["window_end", "tag", "lang"], ["window_end", "tag"]]
-    both = lang_counts.groupingSets(sets, "window_end", "tag", "lang").agg(
-        F.when(F.grouping("lang") == 1, "global").otherwise("lang").alias("scope"), F.sum("cnt").cast("long").alias("cnt")
-    )
-    return rank_boards(both, ["window_end", "scope", "lang"], k).select("window_end", "scope", "lang", "rnk", "tag", "cnt")
+    if slide:
+        scopes = F.array(
+            F.struct(F.lit("lang").alias("scope"), "lang"),
+            F.struct(F.lit("global").alias("scope"), F.lit(None).cast("string").alias("lang")),
+        )
+        both = lang_counts.withColumn("_s", F.explode(scopes)).select("span_end", "end_us", "_s.scope", "_s.lang", "tag", "change")
+        ranked = rank_ticks(both, ["scope", "lang"], slide, k)
+    else:
+        sets = [["window_end", "tag", "lang"], ["window_end", "tag"]]
+        both = lang_counts.groupingSets(sets, "window_end", "tag", "lang").agg(
+            F.when(F.grouping("lang") == 1, "global").otherwise("lang").alias("scope"), F.sum("cnt").cast("long").alias("cnt")
+        )
+        ranked = rank_boards(both, ["window_end", "scope", "lang"], k)
+    return ranked.select("window_end", "scope", "lang", "rnk", "tag", "cnt")
 
 
 def top_tags_at(posts: DataFrame, at_us: int, size_us: int, lang: str | None = None, k: int = DEFAULT_K) -> DataFrame:

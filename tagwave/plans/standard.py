@@ -58,23 +58,24 @@ def tags(spark: SparkSession, root: str, keep=("ts", "lang")) -> DataFrame:
     return TK.tag_occurrences(posts(spark, root), keep)
 
 
-def language_counts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE) -> DataFrame:
-    return C.language_tag_counts(tags(spark, root), size, slide)
+def language_changes(spark: SparkSession, root: str, size=SIZE, slide=SLIDE) -> DataFrame:
+    """The counts of ``language_tag_counts`` as changes from tick to tick, for ranking."""
+    return C.language_tag_counts(tags(spark, root), size, slide, changes=True)
 
 
 def top_tags(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Global top-k board per tick."""
-    return R.top_tags(C.tag_counts(tags(spark, root, ("ts",)), size, slide), k)
+    return R.top_tags(C.tag_counts(tags(spark, root, ("ts",)), size, slide, changes=True), k, slide)
 
 
 def top_tags_by_language(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Top-k board per tick and post language (the flagship)."""
-    return R.top_tags_by_language(language_counts(spark, root, size, slide), k)
+    return R.top_tags_by_language(language_changes(spark, root, size, slide), k, slide)
 
 
 def scoped_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Global and language boards together, tagged by scope."""
-    return R.scoped_boards(language_counts(spark, root, size, slide), k)
+    return R.scoped_boards(language_changes(spark, root, size, slide), k, slide)
 
 
 # ----------------------------------------------------------------------------
@@ -148,7 +149,7 @@ def tag_counts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE) -> DataFr
 
 def language_tag_counts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE) -> DataFrame:
     """Occurrences per tag, language and sliding window."""
-    return language_counts(spark, root, size, slide)
+    return C.language_tag_counts(tags(spark, root), size, slide)
 
 
 def hourly_tag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -168,8 +169,8 @@ def daily_language_boards(spark: SparkSession, root: str, k=K) -> DataFrame:
 
 def feed_trend_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Top tags per receiving feed and sliding window."""
-    per_feed = C.window_counts(TK.tag_occurrences(posts_with(spark, root, ("feed",)), ("ts", "feed")), ("feed",), size, slide)
-    return R.rank_boards(per_feed, ["feed", "window_end"], k).select("feed", "window_end", "rnk", "tag", "cnt")
+    per_feed = C.window_changes(TK.tag_occurrences(posts_with(spark, root, ("feed",)), ("ts", "feed")), ("feed",), size, slide)
+    return R.rank_ticks(per_feed, ["feed"], slide, k).select("feed", "window_end", "rnk", "tag", "cnt")
 
 
 def posts_with(spark: SparkSession, root: str, keep: tuple[str, ...]) -> DataFrame:
@@ -297,7 +298,7 @@ def new_trending_tags(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=
 
 def tag_languages(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K) -> DataFrame:
     """Language breakdown of each tag on the global board."""
-    return B.tag_languages(language_counts(spark, root, size, slide), k)
+    return B.tag_languages(language_changes(spark, root, size, slide), slide, k)
 
 
 def unknown_language_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -486,7 +487,7 @@ def language_boards(posts_frame: DataFrame, size=SIZE, slide=SLIDE, k=K, prefix:
     With ``prefix=''`` every token counts as a tag, which ranks words.
     """
     occurrences = TK.tag_occurrences(posts_frame, ("ts", "lang"), prefix)
-    return R.top_tags_by_language(C.language_tag_counts(occurrences, size, slide), k)
+    return R.top_tags_by_language(C.language_tag_counts(occurrences, size, slide, changes=True), k, slide)
 
 
 # ----------------------------------------------------------------------------
@@ -558,8 +559,8 @@ def arrival_clock_boards(spark: SparkSession, root: str, size=SIZE, slide=SLIDE,
     work = new_work_dir(spark, "arrivals")
     _run(SB.stamp_arrivals(spark, table_path(root, "feed_posts"), f"{work}/out", f"{work}/ckpt", max_files))
     stamped = spark.read.schema("post_id long, ts timestamp, lang string, text string").parquet(f"{work}/out")
-    counts = C.language_tag_counts(TK.tag_occurrences(stamped), size, slide)
-    return R.scoped_boards(counts, k).select("window_end", "scope", "lang", "tag", "cnt", "rnk")
+    changes = C.language_tag_counts(TK.tag_occurrences(stamped), size, slide, changes=True)
+    return R.scoped_boards(changes, k, slide).select("window_end", "scope", "lang", "tag", "cnt", "rnk")
 
 
 def stream_idle_alerts(spark: SparkSession, root: str, size=SIZE, slide=SLIDE, k=K, lateness=LATENESS, limit: int = 3) -> DataFrame:
