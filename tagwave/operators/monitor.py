@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwave.functions.time import DAY_US, expand_ticks, first_window_end_us, last_window_end_us, micros
-from tagwave.operators.counts import window_counts
+from tagwave.operators.counts import window_changes
 from tagwave.operators.messages import with_json
+from tagwave.operators.ranking import rank_ticks
 
 
 def _step(n: Column, empty: Column, limit: int) -> Column:
@@ -143,19 +144,16 @@ def tick_status(
 
     ``posts`` holds ``(key, ts)`` for every row (tagless included) and sets
     each key's tick range; ``tags`` holds ``(key, ts, tag)``.  A board's
-    entry count is ``min(k, distinct tags in the window)``, counted without
-    ranking.
+    entry count is ``min(k, distinct tags in the window)``.
     """
     spans = posts.groupBy(key).agg(
         first_window_end_us(F.min(micros("ts")), slide_us).alias("_first"),
         last_window_end_us(F.max(micros("ts")), size_us, slide_us).alias("_last"),
     )
     grid = expand_ticks(spans, "_first", "_last", slide_us)
-    sizes = (
-        window_counts(tags, (key,), f"{size_us} microseconds", f"{slide_us} microseconds")
-        .groupBy(key, "window_end")
-        .agg(F.least(F.count(F.lit(1)), F.lit(k)).cast("long").alias("n_entries"))
-    )
+    size, slide = f"{size_us} microseconds", f"{slide_us} microseconds"
+    boards = rank_ticks(window_changes(tags, (key,), size, slide), [key], slide, k)
+    sizes = boards.groupBy(key, "window_end").agg(F.count(F.lit(1)).alias("n_entries"))
     return grid.join(sizes, [key, "window_end"], "left").select(
         key,
         "window_end",
