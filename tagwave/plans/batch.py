@@ -70,29 +70,27 @@ def replace_windows(
     )
 
 
-def range_counts(posts: DataFrame, from_us: int | None, to_us: int | None, size, slide) -> DataFrame:
-    """Language counts of the windows ending in ``[from_us, to_us)``.
+def range_changes(posts: DataFrame, from_us: int | None, to_us: int | None, size, slide) -> DataFrame:
+    """Language counts, as changes, that cover the windows ending in ``[from_us, to_us)``.
 
     Only posts that can fall in those windows are read: the time filter is a
     literal on the scan column, so Parquet skips the rest.
     """
-    size_us = duration_us(size)
     chosen = posts
     if from_us is not None:
-        chosen = chosen.where(F.col("ts") >= F.timestamp_micros(F.lit(from_us - size_us)))
+        chosen = chosen.where(F.col("ts") >= F.timestamp_micros(F.lit(from_us - duration_us(size))))
     if to_us is not None:
         chosen = chosen.where(F.col("ts") < F.timestamp_micros(F.lit(to_us)))
-    counts = C.language_tag_counts(TK.tag_occurrences(chosen), size, slide)
-    if from_us is not None:
-        counts = counts.where(micros("window_end") >= from_us)
-    if to_us is not None:
-        counts = counts.where(micros("window_end") < to_us)
-    return counts
+    return C.language_tag_counts(TK.tag_occurrences(chosen), size, slide, changes=True)
 
 
-def range_boards(posts: DataFrame, from_us: int | None, to_us: int | None, size, slide, k) -> DataFrame:
-    """Global and language boards of the windows ending in ``[from_us, to_us)``."""
-    return R.scoped_boards(range_counts(posts, from_us, to_us, size, slide), k).select(*BOARD_COLUMNS)
+def in_range(boards: DataFrame, from_us: int | None, to_us: int | None) -> DataFrame:
+    """The boards of the windows ending in ``[from_us, to_us)``."""
+    if from_us is not None:
+        boards = boards.where(micros("window_end") >= from_us)
+    if to_us is not None:
+        boards = boards.where(micros("window_end") < to_us)
+    return boards
 
 
 def board_messages(boards: DataFrame) -> DataFrame:
@@ -119,9 +117,9 @@ def batch_trend_boards(
 
     Writes ``target/boards`` (board rows) and ``target/messages`` (one
     global and one per-language JSON message per window), both partitioned
-    by UTC day, replacing only the windows in the range.  The language
-    counts are written once to a staging table under ``target``, so the
-    posts are scanned and counted once for both scopes, and a lost executor
+    by UTC day, replacing only the windows in the range.  The boards are
+    written once to a staging table under ``target``, so the posts are
+    scanned, counted and ranked once for both tables, and a lost executor
     re-reads that table instead of recounting.
     """
     from tagwave.functions.time import instant_us
@@ -130,9 +128,10 @@ def batch_trend_boards(
     to_us = instant_us(end) if end is not None else None
     posts = to_posts(read_table(spark, source, FEED_POSTS, "feed_posts"))
     staging = _run_staging(target)
-    counts_path = os.path.join(staging, "counts")
-    range_counts(posts, from_us, to_us, size, slide).write.mode("overwrite").parquet(counts_path)
-    boards = R.scoped_boards(spark.read.parquet(counts_path), k).select(*BOARD_COLUMNS)
+    ranked_path = os.path.join(staging, "ranked")
+    ranked = R.scoped_boards(range_changes(posts, from_us, to_us, size, slide), k, slide).select(*BOARD_COLUMNS)
+    in_range(ranked, from_us, to_us).write.mode("overwrite").parquet(ranked_path)
+    boards = spark.read.parquet(ranked_path)
     lo = from_us if from_us is not None else -(2**62)
     hi = to_us if to_us is not None else 2**62
     replace_windows(spark, boards, os.path.join(target, "boards"), os.path.join(staging, "boards"), lo, hi)
@@ -178,8 +177,8 @@ def incremental_board_refresh(
         from_us = (lo // slide_us + 1) * slide_us
         to_us = ((hi + size_us) // slide_us) * slide_us + 1
         read_so_far = posts.where(F.col("_day") <= F.lit(day)).drop("_day")
-        boards = range_boards(read_so_far, from_us, to_us, size, slide, k).where(F.col("scope") == "lang")
-        rows = boards.select("window_end", "lang", "rnk", "tag", "cnt")
+        boards = R.top_tags_by_language(range_changes(read_so_far, from_us, to_us, size, slide), k, slide)
+        rows = in_range(boards, from_us, to_us)
         replace_windows(spark, rows, os.path.join(target, "boards"), os.path.join(staging, str(day)), from_us, to_us)
         spark.createDataFrame([(str(day),)], "day string").write.mode("append").parquet(log)
         processed.append(str(day))
