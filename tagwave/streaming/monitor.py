@@ -1,6 +1,6 @@
 """The idle-feed watch as a streaming job.
 
-Per-feed window counts close in append mode.  Beside them each micro-batch sees when its new rows arrived, so it
+Per-feed counts close in append mode, step by step.  Beside them each micro-batch sees when its new rows arrived, so it
 knows which feeds go on: a tick without rows is written as soon as the watermark passes it, if its feed has a
 later row.  Every batch continues each feed's idle counter from the state that the batch before it wrote.
 """
@@ -14,38 +14,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagwave.functions.time import HOUR_US, duration_us, expand_ticks, first_window_end_us, interval, last_window_end_us, micros
+from tagwave.operators.counts import changes_of
 from tagwave.operators.monitor import idle_alerts, idle_state_after
-from tagwave.streaming.boards import _write, heartbeat_posts, previous_batch, stream_posts, window_tag_counts
+from tagwave.operators.ranking import rank_ticks
+from tagwave.streaming.boards import (
+    _write,
+    closed_steps,
+    hand_on_steps,
+    heartbeat_posts,
+    previous_batch,
+    step_tag_counts,
+    stream_posts,
+)
 
 #: Per feed: first and latest row, last tick written, idle counter and alerts raised so far.
 STATE = "feed string, first_us long, latest_us long, last_us long, n int, alerts long"
 
 
 def publish_idle_alerts(sink: str, k: int, size_us: int, slide_us: int, lateness_us: int, limit: int, chunk_us: int = HOUR_US):
-    """``foreachBatch`` handler writing ``ticks``, ``alerts`` and ``state`` under ``sink``.
+    """``foreachBatch`` handler writing ``ticks``, ``alerts``, ``steps`` and ``state`` under ``sink``.
 
-    A batch holds closed window counts ``(feed, window_end, tag)`` and new rows ``(feed, row_us)``.  A feed's
+    A batch holds counts of closed steps ``(at, feed, tag, n)`` and new rows ``(feed, row_us)``.  A feed's
     ticks run from its first row's first window to its latest row's last one.  Rows without a feed move the
     watermark only.
     """
 
+    size, slide = (f"{us} microseconds" for us in (size_us, slide_us))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = batch.groupBy("feed", "window_end").agg(
-            F.count("tag").alias("_tags"), F.min("row_us").alias("first_us"), F.max("row_us").alias("latest_us")
-        ).persist()
+        batch.persist()
         before = previous_batch(spark, sink, "state", batch_id, STATE)
-        rows = seen.where("window_end is null").select(
+        seen = batch.where("row_us is not null").groupBy("feed").agg(
+            F.min("row_us").alias("first_us"), F.max("row_us").alias("latest_us")
+        )
+        rows = seen.select(
             "feed", "first_us", "latest_us", F.lit(None).cast("long").alias("last_us"), F.lit(0).alias("n"),
             F.lit(0).cast("long").alias("alerts"),
         )
         feeds = before.unionByName(rows).groupBy("feed").agg(
             F.min("first_us").alias("first_us"), *[F.max(c).alias(c) for c in ("latest_us", "last_us", "n", "alerts")]
         ).persist()
-        kept = [seen, feeds]
+        kept = [batch, feeds]
         try:
             latest = before.agg(F.max("latest_us")).first()[0]
+            steps = closed_steps(batch, sink, batch_id, "feed")
             if latest is None:
+                hand_on_steps(steps, None, size_us, slide_us, sink, batch_id)
                 _write(feeds, sink, "state", batch_id)
                 return
             closed = latest // 1000 * 1000 - lateness_us
@@ -56,7 +71,8 @@ def publish_idle_alerts(sink: str, k: int, size_us: int, slide_us: int, lateness
                     F.lit(closed // slide_us * slide_us), last_window_end_us(F.col("latest_us"), size_us, slide_us)
                 ).alias("_last"),
             ).where("_first <= _last")
-            sizes = seen.where("window_end is not null").select("feed", "window_end", F.least("_tags", F.lit(k)).alias("_n"))
+            boards = rank_ticks(changes_of(steps, ("feed",), size, slide), ["feed"], slide, k)
+            sizes = boards.groupBy("feed", "window_end").agg(F.count(F.lit(1)).alias("_n"))
             ticks = expand_ticks(bounds, "_first", "_last", slide_us).join(sizes, ["feed", "window_end"], "left").select(
                 "feed",
                 "window_end",
@@ -81,6 +97,7 @@ def publish_idle_alerts(sink: str, k: int, size_us: int, slide_us: int, lateness
             )
             _write(ticks, sink, "ticks", batch_id)
             _write(alerts, sink, "alerts", batch_id)
+            hand_on_steps(steps, closed // slide_us * slide_us, size_us, slide_us, sink, batch_id)
             _write(state, sink, "state", batch_id)
         finally:
             for frame in kept:
@@ -112,9 +129,9 @@ def stream_idle_alerts(
     if heartbeat_feeds:
         beats = heartbeat_posts(spark, slide).withColumn("feed", F.explode(F.array(*map(F.lit, heartbeat_feeds))))
         posts = posts.unionByName(beats)
-    counts = window_tag_counts(posts, size, slide, lateness, ("feed",), with_marker=True)
+    counts = step_tag_counts(posts, "feed", size, slide, lateness)
     rows = posts.select("feed", micros("ts").alias("row_us"))
-    both = counts.select("feed", "window_end", "tag").unionByName(rows, allowMissingColumns=True)
+    both = counts.unionByName(rows, allowMissingColumns=True)
     writer = both.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
         publish_idle_alerts(sink, k, duration_us(size), duration_us(slide), duration_us(lateness), limit)
     )
