@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwave.functions.time import HOUR_US, expand_ticks, first_window_end_us, last_window_end_us, micros
-from tagwave.operators.ranking import count_runs, rank_boards, rank_ticks, run_ticks
+from tagwave.operators.ranking import rank_boards, shown_parts
 
 SCOPED = ("scope", "lang")
 
@@ -311,15 +311,14 @@ def new_trending_tags(lang_boards: DataFrame, keys: Sequence[str] = ("lang",)) -
 def tag_languages(lang_changes: DataFrame, slide, k: int = 10) -> DataFrame:
     """Language breakdown of every tag on the global board of its tick.
 
-    ``lang_changes`` are language counts as changes (see ``counts.window_changes``).  Only tags that reach a global
-    board within a time span are counted tick by tick there; their languages travel in their own row through the
-    ranking.  ``rnk`` orders languages by count descending, then code with null last; the parts sum to the tag's
-    global count.
+    ``lang_changes`` are language counts as changes (see ``counts.window_changes``).  Only tags that can have a place
+    on the global board are broken down; their languages travel in their own row through the ranking.  ``rnk``
+    orders languages by count descending, then code with null last; the parts sum to the tag's global count.
     """
-    reached = rank_ticks(lang_changes, [], slide, k).select("span_end", "tag").distinct()
-    runs = count_runs(lang_changes, ["lang"]).join(reached, ["span_end", "tag"], "left_semi")
     part = F.struct((-F.col("cnt")).alias("less"), F.col("lang").isNull().alias("unnamed"), "lang")
-    tags = run_ticks(runs, slide).groupBy("window_end", "tag").agg(F.sum("cnt").alias("cnt"), F.collect_list(part).alias("_parts"))
+    tags = shown_parts(lang_changes, "lang", slide, k).groupBy("window_end", "tag").agg(
+        F.sum("cnt").alias("cnt"), F.collect_list(part).alias("_parts")
+    )
     shown = rank_boards(tags, ["window_end"], k).select("window_end", "tag", F.posexplode(F.array_sort("_parts")).alias("_at", "_part"))
     return shown.select(
         "window_end", "tag", (F.col("_at") + 1).cast("long").alias("rnk"), "_part.lang", (-F.col("_part.less")).alias("cnt"))

@@ -49,7 +49,8 @@ def changes_of(steps: DataFrame, keys: Sequence[str] = (), size=DEFAULT_SIZE, sl
 
     ``steps`` is as ``step_counts`` gives it.  Time is cut into spans, each with all changes that its own windows
     need, counts starting at zero.  All rows of a span lie in one partition, so that summing and ranking them needs
-    no further shuffle.
+    no further shuffle.  Spans of more than an hour hold many tags, which are dealt out to as many parts as there are
+    hours; then there also is a column ``part``.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     span_us = -(-SPAN_SIZES * size_us // slide_us) * slide_us
@@ -57,13 +58,13 @@ def changes_of(steps: DataFrame, keys: Sequence[str] = (), size=DEFAULT_SIZE, sl
     first, last = window_ends_us(micros("at"), size_us, slide_us)
     spans = F.explode(F.sequence(span_end(first), span_end(last), F.lit(span_us).cast("long")))
     partitions = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = steps.select("at", *keys, "tag", "n", spans.alias("span_end")).repartition(partitions, "span_end")
+    parts = -(-span_us // HOUR_US)
+    group = {"span_end": F.col("span_end")} | ({"part": F.pmod(F.xxhash64("tag"), F.lit(parts))} if parts > 1 else {})
+    dealt = steps.select("at", *keys, "tag", "n", spans.alias("span_end")).withColumns(group).repartition(partitions, *group)
     rise = F.struct(F.greatest(first, F.col("span_end") - span_us).alias("end_us"), F.col("n").alias("change"))
     fall = F.struct((last + slide_us).alias("end_us"), (-F.col("n")).alias("change"))
-    changes = dealt.select("span_end", *keys, "tag", F.explode(F.array(rise, fall)).alias("_c"))
-    return changes.where(F.col("_c.end_us") < F.col("span_end")).select(
-        "span_end", "_c.end_us", *keys, "tag", "_c.change"
-    )
+    changes = dealt.select(*group, *keys, "tag", F.explode(F.array(rise, fall)).alias("_c"))
+    return changes.where(F.col("_c.end_us") < F.col("span_end")).select(*group, "_c.end_us", *keys, "tag", "_c.change")
 
 
 def window_changes(tags: DataFrame, keys: Sequence[str] = (), size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, ts: str = "ts") -> DataFrame:

@@ -36,6 +36,34 @@ def test_boards_from_changes_equal_boards_from_counts(spark, size, slide):
     assert_same_rows(spark_rows(R.top_tags(overall, 3, slide)), spark_rows(R.top_tags(C.tag_counts(tags, size, slide), 3)))
 
 
+@pytest.mark.parametrize("size,slide,cells", [("60 seconds", "5 seconds", 50), ("12 minutes", "3 minutes", 2_000_000), ("2 hours", "1 hour", 1)])
+def test_boards_do_not_depend_on_blocks_and_parts(spark, monkeypatch, size, slide, cells):
+    """Few counts held at a time, and spans so long that their tags are dealt out, give the same boards."""
+    monkeypatch.setattr(R, "CELLS", cells)
+    tags = occurrences(spark)
+    counts = C.language_tag_counts(tags, size, slide)
+    changes = C.language_tag_counts(tags, size, slide, changes=True)
+    assert ("part" in changes.columns) == (size == "2 hours")
+    assert_same_rows(spark_rows(R.scoped_boards(changes, 3, slide)), spark_rows(R.scoped_boards(counts, 3)))
+    parts = B.tag_languages(changes, slide, 3).groupBy("window_end", "tag").agg(F.sum("cnt").alias("cnt"))
+    shown = R.top_tags(C.tag_counts(tags, size, slide), 3).select("window_end", "tag", "cnt")
+    assert_same_rows(spark_rows(parts), spark_rows(shown))
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranking_sorts_no_row_per_tag_and_tick(spark):
+    changes = C.language_tag_counts(occurrences(spark), changes=True)
+    assert "Window" not in plan_of(R.scoped_boards(changes, 3, "5 seconds"))
+
+
+def test_tag_languages_count_changes_once(spark):
+    changes = C.language_tag_counts(occurrences(spark), changes=True)
+    assert "Join" not in plan_of(B.tag_languages(changes, "5 seconds", 3))
+
+
 def test_language_parts_of_shown_tags_sum_to_their_global_count(spark):
     tags = occurrences(spark)
     parts = B.tag_languages(C.language_tag_counts(tags, changes=True), "5 seconds", 3)
