@@ -30,9 +30,10 @@ def language_payload(lang_boards: DataFrame, keys: Sequence[str] = ()) -> DataFr
 
     Elements are ``{"lang": ..., "topTags": [...]}`` ordered by language code,
     null last; ticks without any language board give no row.  With ``keys``,
-    such as the feed, each of their values has messages of its own.
+    such as the feed, each of their values has messages of its own.  All boards of a message are brought together
+    once, before they are nested.
     """
-    nested = nest_boards(lang_boards, (*keys, "lang"))
+    nested = nest_boards(lang_boards.repartition("window_end", *keys), (*keys, "lang"))
     per_tick = nested.groupBy("window_end", *keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("lang").isNull().alias("_n"), "lang", "topTags"))).alias("_b")
     )

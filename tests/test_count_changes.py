@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagwave.operators import boards as B
 from tagwave.operators import counts as C
+from tagwave.operators import payloads as P
 from tagwave.operators import ranking as R
 from tests.frames import assert_same_rows, spark_rows
 
@@ -64,6 +65,11 @@ def test_tag_languages_count_changes_once(spark):
     assert "Join" not in plan_of(B.tag_languages(changes, "5 seconds", 3))
 
 
+def test_language_messages_move_boards_once(spark):
+    boards = spark.createDataFrame([(START, "en", 1, "#a", 2)], "window_end timestamp, lang string, rnk long, tag string, cnt long")
+    assert plan_of(P.language_payload(boards)).count("Exchange") == 1
+
+
 def test_language_parts_of_shown_tags_sum_to_their_global_count(spark):
     tags = occurrences(spark)
     parts = B.tag_languages(C.language_tag_counts(tags, changes=True), "5 seconds", 3)
